@@ -1,0 +1,86 @@
+"""Hot-key aware equi-join for fan-out joins on skewed keys.
+
+A single loyalty card scanned at the tills can carry a large share of all
+receipts. A plain shuffle join sends every row of that card to one task. Here the
+hot keys are found first (a bounded set, so broadcasting it is safe), rows of hot
+keys on the large side are spread over `salts` buckets by a hash of the row, and
+the matching rows of the other side are replicated once per bucket. Cold keys
+keep their single bucket and join exactly as before. The result is the same
+multiset of rows as the plain join; only the task layout changes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_salt"
+_HOT = "_hot"
+_BIG = "_big_row"
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_share: float = 0.01,
+    sample_fraction: float | None = 0.05,
+    seed: int = 17,
+) -> DataFrame:
+    """Keys of `df` holding at least `hot_share` of its rows; NULL keys excluded.
+
+    At most 1 / hot_share keys can pass, which bounds the broadcast of the result.
+    Detection may look at a sample to save a full aggregation pass; it only steers
+    the task layout, so a missed or spurious key never changes a join's result.
+    """
+    probe = df.select(key)
+    if sample_fraction is not None and sample_fraction < 1.0:
+        probe = probe.sample(fraction=sample_fraction, seed=seed)
+    total = probe.select(F.count(F.lit(1))).scalar()
+    counts = probe.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.where(F.col("count") >= total * F.lit(hot_share)).select(key)
+
+
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    keep_unmatched_small: bool = False,
+    salts: int = 32,
+) -> DataFrame:
+    """Join `big` and `small` on `key`, spreading `big`'s hot keys over `salts` tasks.
+
+    keep_unmatched_small=False gives the inner join; True keeps every `small` row
+    without a partner once, with NULLs for `big`'s columns (a left join from
+    `small`). Columns of both sides are returned, the key once.
+    """
+    # Hot keys are drawn from `big` itself, so every hot key has `big` rows.
+    hot = hot_keys(big, key)
+    flags = F.broadcast(hot.select(key, F.lit(True).alias(_HOT)))
+
+    big_cols = list(big.columns)
+    big_tagged = (
+        big.join(flags, key, "left")
+        .withColumn(
+            _SALT,
+            F.when(
+                F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(salts))
+            ).otherwise(F.lit(0)),
+        )
+        .withColumn(_BIG, F.lit(True))
+        .drop(_HOT)
+    )
+    small_tagged = small.join(flags, key, "left").withColumn(
+        _SALT,
+        F.explode(
+            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    )
+    if not keep_unmatched_small:
+        return big_tagged.join(small_tagged, [key, _SALT], "inner").drop(_SALT, _HOT, _BIG)
+    joined = big_tagged.join(small_tagged, [key, _SALT], "right")
+    # A replica of a hot `small` row in a bucket without `big` rows is an artefact
+    # of the replication: the key is hot, so the row has partners in some bucket.
+    joined = joined.where(~(F.coalesce(F.col(_HOT), F.lit(False)) & F.col(_BIG).isNull()))
+    return joined.drop(_SALT, _HOT, _BIG)

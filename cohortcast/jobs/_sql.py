@@ -52,6 +52,14 @@ buyers AS (
   JOIN online_sales s ON r.id_check = s.id_check
 )"""
 
+BUYER_CHECKS = """
+bc AS (
+  SELECT c.push_id, c.createdate, r.id_check
+  FROM client_cards c
+  JOIN receipts r ON c.card_number = r.card_number
+  JOIN online_sales s ON r.id_check = s.id_check
+)"""
+
 RECENT = f"""
 recent AS (
   SELECT DISTINCT push_id, createdate FROM client_cards

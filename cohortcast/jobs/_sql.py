@@ -93,6 +93,12 @@ second_cohort AS (
   WHERE push_id IN (SELECT push_id FROM push_registry)
 )"""
 
+# Round 2 of a day run sees the registry after round 1 enrolled its newcomers.
+SECOND_COHORT_AFTER_ENROLMENT = SECOND_COHORT.replace(
+    "WHERE push_id IN (SELECT push_id FROM push_registry)",
+    "WHERE push_id IN (SELECT push_id FROM first_enrolled)",
+)
+
 
 def offers_cte(name: str, header_row: int) -> str:
     return f"""

@@ -18,6 +18,7 @@ from cohortcast.jobs._sql import (
     ROUND1,
     ROUND2,
     SECOND_COHORT,
+    SECOND_COHORT_AFTER_ENROLMENT,
     with_ctes,
 )
 from cohortcast.jobs._workspace import open_workspace
@@ -101,10 +102,8 @@ def campaign_day_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_day(ws.tables, ws.registry, ws.path("round1_lists"), ws.path("round2_rows"), AS_OF)
 
 
-# Round 2 reads the registry after round 1 enrolled yesterday's newcomers; those
-# are one day old and outside round 2's window, so the stored registry serves.
 CAMPAIGN_DAY_RUN_SQL = with_ctes(
-    BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1, AGED, SECOND_COHORT, OFFERS2, ROUND2
+    BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1, AGED, SECOND_COHORT_AFTER_ENROLMENT, OFFERS2, ROUND2
 ) + "SELECT 1 AS round_no, * FROM round1 UNION ALL SELECT 2, * FROM round2"
 
 

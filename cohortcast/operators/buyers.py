@@ -80,18 +80,26 @@ def exclude_buyers(df: DataFrame, buyers: DataFrame, null_aware: bool = True, ke
 
     null_aware=True follows SQL `key NOT IN (SELECT push_id FROM buyers)`: a NULL
     buyer id empties the result, and a NULL `key` survives only when there are no
-    buyers. It is planned as a shuffle anti join plus two scalar subqueries
-    (buyer count, any NULL buyer), not as Spark's null-aware anti join, which
-    would broadcast the ever-growing buyer set. null_aware=False is the plain
-    anti join: NULL keys always stay and NULL buyers exclude nothing.
+    buyers. It is planned as a shuffle anti join plus a one-row summary of the
+    buyer set (row count, any NULL id) joined by broadcast, not as Spark's
+    null-aware anti join, which would broadcast the ever-growing buyer set.
+    The summary is a global aggregate, so it has exactly one row. Both read the
+    same buyer subplan, whose shuffle Spark then computes once.
+    null_aware=False is the plain anti join: NULL keys always stay and NULL
+    buyers exclude nothing.
     """
     ids = buyers.select(F.col("push_id").alias(key))
     kept = df.join(ids.where(F.col(key).isNotNull()), key, "left_anti")
     if not null_aware:
         return kept
-    n_buyers = ids.select(F.count(F.lit(1))).scalar()
-    null_buyer = ids.where(F.col(key).isNull()).exists()
-    return kept.where((n_buyers == 0) | (F.col(key).isNotNull() & ~null_buyer))
+    summary = ids.agg(
+        F.count(F.lit(1)).alias("_n_buyers"),
+        F.coalesce(F.max(F.col(key).isNull()), F.lit(False)).alias("_null_buyer"),
+        F.lit(1).alias("_one"),
+    )
+    guarded = kept.withColumn("_one", F.lit(1)).join(F.broadcast(summary), "_one", "inner")
+    keep = (F.col("_n_buyers") == 0) | (F.col(key).isNotNull() & ~F.col("_null_buyer"))
+    return guarded.where(keep).drop("_one", "_n_buyers", "_null_buyer")
 
 
 def buyer_overlap_audit(df: DataFrame, checks: DataFrame) -> DataFrame:

@@ -59,16 +59,25 @@ def check_owners(client_cards: DataFrame, receipts: DataFrame) -> DataFrame:
 # -- clean sale-line table -------------------------------------------------
 
 CLEAN_LINES_SCHEMA = T.StructType(
-    list(SALE_LINES_SCHEMA.fields) + [T.StructField("sale_date", T.DateType())]
+    list(SALE_LINES_SCHEMA.fields) + [T.StructField("sale_month", T.DateType())]
 )
 
 
+def _sale_month(c: str = "sale_time"):
+    """First day of the sale's month: the partition of the stored lines.
+
+    Copies of a line share its sale time, so a copy is always looked up in the
+    partition of its first delivery; months keep partitions large and few.
+    """
+    return F.trunc(F.to_date(c), "month")
+
+
 def ingest_sale_lines(stream: DataFrame, paths: StreamPaths) -> None:
     """Appends each arriving line once to the clean sale-line table at paths.output.
 
     Copies inside a micro-batch are dropped by key; copies of lines already
     stored are found by an anti join against the stored lines of the same sale
-    days only (the table is partitioned by sale_date, so the lookup prunes to
+    months only (the table is partitioned by sale month, so the lookup prunes to
     those partitions). Nothing is dropped for lateness.
     """
     spark = stream.sparkSession
@@ -78,15 +87,13 @@ def ingest_sale_lines(stream: DataFrame, paths: StreamPaths) -> None:
         key = f"epoch-{epoch}"
         if _already_committed(ledger, key):
             return
-        lines = batch.dropDuplicates(["id_check", "line_no"]).withColumn(
-            "sale_date", F.to_date("sale_time")
-        )
+        lines = batch.dropDuplicates(["id_check", "line_no"]).withColumn("sale_month", _sale_month())
         stored = ledger.read_committed(CLEAN_LINES_SCHEMA).join(
-            lines.select("sale_date").distinct(), "sale_date", "left_semi"
+            lines.select("sale_month").distinct(), "sale_month", "left_semi"
         )
         fresh = lines.join(stored.select("id_check", "line_no"), ["id_check", "line_no"], "left_anti")
         b = ledger.new_batch(key)
-        ledger.write(fresh, b, partition_by=("sale_date",))
+        ledger.write(fresh, b, partition_by=("sale_month",))
         ledger.commit(b, key)
 
     run_until_caught_up(stream.writeStream.foreachBatch(write_batch), paths.checkpoint)
@@ -145,7 +152,11 @@ def read_buyer_set(spark: SparkSession, output: str) -> DataFrame:
 # -- daily online buyers ---------------------------------------------------
 
 DAY_PAIRS_SCHEMA = T.StructType(
-    [T.StructField("push_id", T.LongType()), T.StructField("sale_date", T.DateType())]
+    [
+        T.StructField("push_id", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("sale_month", T.DateType()),
+    ]
 )
 DAY_LINES_SCHEMA = T.StructType(
     [T.StructField("sale_date", T.DateType()), T.StructField("lines", T.LongType())]
@@ -156,7 +167,7 @@ def count_daily_buyers(stream: DataFrame, owners: DataFrame, paths: StreamPaths)
     """Per sale day: distinct buyers and linked lines, late lines counted on their sale day.
 
     Two ledgers under paths.output: new (sale_date, push_id) pairs, found by an
-    anti join against the stored pairs of the batch's sale days, and per-batch
+    anti join against the stored pairs of the batch's sale months, and per-batch
     line counts.
     """
     spark = stream.sparkSession
@@ -169,13 +180,18 @@ def count_daily_buyers(stream: DataFrame, owners: DataFrame, paths: StreamPaths)
         # The batch feeds two ledgers; keep it for the second pass.
         dated = batch.select("id_check", F.to_date("sale_time").alias("sale_date")).persist()
         if not _already_committed(pairs, key):
-            found = dated.join(owners, "id_check", "inner").select("push_id", "sale_date").distinct()
+            found = (
+                dated.join(owners, "id_check", "inner")
+                .select("push_id", "sale_date")
+                .distinct()
+                .withColumn("sale_month", F.trunc("sale_date", "month"))
+            )
             stored = pairs.read_committed(DAY_PAIRS_SCHEMA).join(
-                found.select("sale_date").distinct(), "sale_date", "left_semi"
+                found.select("sale_month").distinct(), "sale_month", "left_semi"
             )
             fresh = found.join(stored.select("push_id", "sale_date"), ["push_id", "sale_date"], "left_anti")
             b = pairs.new_batch(key)
-            pairs.write(fresh, b, partition_by=("sale_date",))
+            pairs.write(fresh, b, partition_by=("sale_month",))
             pairs.commit(b, key)
         if not _already_committed(lines, key):
             counts = (

@@ -1,0 +1,40 @@
+"""The hot-key join returns exactly the rows of the plain join."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from cohortcast.operators.skew import hot_keys, skew_join
+
+
+def _big(spark):
+    # Key 1 is hot (about a third of the rows), others are cold; NULL keys too.
+    rows = [(1, i) for i in range(3000)] + [(k % 50 + 2, i) for k, i in enumerate(range(6000))]
+    rows += [(None, -1), (None, -2), (1, 0)]
+    return spark.createDataFrame(rows, "k bigint, v bigint")
+
+
+def _small(spark):
+    return spark.createDataFrame(
+        [(1, "a"), (1, "b"), (3, "c"), (500, "unmatched"), (None, "null key")], "k bigint, w string"
+    )
+
+
+def test_hot_keys_found(spark):
+    assert [r.k for r in hot_keys(_big(spark), "k", hot_share=0.2, sample_fraction=None).collect()] == [1]
+
+
+def test_inner_matches_plain_join(spark):
+    big, small = _big(spark), _small(spark)
+    got = Counter(tuple(r) for r in skew_join(big, small, "k").select("k", "v", "w").collect())
+    exp = Counter(tuple(r) for r in big.join(small, "k", "inner").select("k", "v", "w").collect())
+    assert got == exp
+
+
+def test_keep_unmatched_matches_left_join(spark):
+    big, small = _big(spark), _small(spark)
+    got = Counter(
+        tuple(r) for r in skew_join(big, small, "k", keep_unmatched_small=True).select("k", "v", "w").collect()
+    )
+    exp = Counter(tuple(r) for r in small.join(big, "k", "left").select("k", "v", "w").collect())
+    assert got == exp

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.config import ROUND1, ROUND2, ROUNDS, as_date
+from cohortcast.functions.stages import audience_bucket, stage_by_rule
 from cohortcast.operators.buyers import distinct_buyers
 from cohortcast.operators.cohorts import (
     candidates_from_tables,
     cohort,
-    drop_same_day,
     newcomer_rows,
     non_buyer_candidates,
     with_age,
 )
 from cohortcast.operators.offers import load_offers, offer_table
 from cohortcast.operators.windows import round_window
-from cohortcast.plans.rounds import recipients_from, staged_cohort
+from cohortcast.plans.rounds import recipients_from
 from cohortcast.sources.tables import CampaignTables
 
 FUNNEL_STEPS = ["in_window", "candidates", "aged", "enrolled", "at_stage", "recipients"]
@@ -28,44 +28,48 @@ FUNNEL_STEPS = ["in_window", "candidates", "aged", "enrolled", "at_stage", "reci
 def funnel_counts(tables: CampaignTables, as_of: dt.date | str) -> DataFrame:
     """Rows surviving each step of both rounds, one row per round.
 
-    All counts come from one query, so the shared buyer and candidate subplans
-    are computed once and their shuffles reused.
+    Each round is one pass over its candidates: every candidate row is annotated
+    with its age, whether its id is enrolled, its stage and its offer, and the
+    step counts are conditional counts of one aggregate. The window count is a
+    second aggregate over the raw registration rows.
     """
     as_of = as_date(as_of)
     buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    steps = []
+    parts = []
     for spec in ROUNDS.values():
-        offers = offer_table(tables.offer_grid, spec)
+        offers = offer_table(tables.offer_grid, spec).select("audience", "stage_day", "offer")
         cands = non_buyer_candidates(tables.client_cards, buyers, spec, as_of)
         aged = with_age(cands, spec, as_of)
+        enrolled_ids = tables.push_registry.select("push_id")
         if spec.enrols:
-            aged = drop_same_day(aged)
-        enrolled = cohort(cands, tables.push_registry, spec, as_of)
-        staged = staged_cohort(cands, tables.push_registry, spec, as_of).where(
-            F.col("stage_day").isNotNull()
+            enrolled_ids = enrolled_ids.unionByName(newcomer_rows(cands, as_of))
+        flags = enrolled_ids.where(F.col("push_id").isNotNull()).distinct().withColumn("_enrolled", F.lit(True))
+        annotated = (
+            aged.join(flags, "push_id", "left")
+            .withColumn("audience", audience_bucket("push_id"))
+            .withColumn("stage_day", stage_by_rule("age_days", spec.stage_rule))
+            .join(F.broadcast(offers), ["audience", "stage_day"], "left")
         )
-        recips = recipients_from(cands, tables.push_registry, offers, spec, as_of)
-        frames = {
-            "in_window": round_window(tables.client_cards, spec, as_of),
-            "candidates": cands,
-            "aged": aged,
-            "enrolled": enrolled,
-            "at_stage": staged,
-            "recipients": recips,
-        }
-        for step, df in frames.items():
-            steps.append(
-                df.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(spec.round_no).alias("round_no"), F.lit(step).alias("step"), "n"
-                )
-            )
-    long = steps[0]
-    for s in steps[1:]:
-        long = long.unionByName(s)
-    wide = long.groupBy("round_no").pivot("step", FUNNEL_STEPS).agg(F.first("n"))
-    return wide.select(
-        F.col("round_no").cast("int"), *[F.col(s).cast("long").alias(s) for s in FUNNEL_STEPS]
-    )
+        kept = (F.col("age_days") != 0) if spec.enrols else F.lit(True)
+        enrolled = kept & F.col("_enrolled").isNotNull()
+        staged = enrolled & F.col("stage_day").isNotNull()
+        counts = annotated.agg(
+            F.count(F.lit(1)).alias("candidates"),
+            F.count(F.when(kept, 1)).alias("aged"),
+            F.count(F.when(enrolled, 1)).alias("enrolled"),
+            F.count(F.when(staged, 1)).alias("at_stage"),
+            F.count(F.when(staged & F.col("offer").isNotNull(), 1)).alias("recipients"),
+        )
+        in_window = round_window(tables.client_cards.select("createdate"), spec, as_of).agg(
+            F.count(F.lit(1)).alias("in_window")
+        )
+        # Both aggregates are global, one row each.
+        parts.append(
+            in_window.withColumn("_one", F.lit(1))
+            .join(F.broadcast(counts.withColumn("_one", F.lit(1))), "_one")
+            .select(F.lit(spec.round_no).cast("int").alias("round_no"), *FUNNEL_STEPS)
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def audience_balance(tables: CampaignTables, as_of: dt.date | str) -> DataFrame:

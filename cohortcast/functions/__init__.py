@@ -5,6 +5,7 @@ from cohortcast.functions.dates import (
     calendar_age,
     elapsed_age,
     midnight_before,
+    parse_createdate,
     registration_day,
     run_day,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "calendar_age",
     "elapsed_age",
     "midnight_before",
+    "parse_createdate",
     "milestone_stage",
     "period_stage",
     "registration_day",

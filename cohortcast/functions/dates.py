@@ -17,6 +17,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_createdate(value: Column | str, fmt: str | None = None) -> Column:
+    """Registration time as TIMESTAMP_NTZ from text or a timestamp.
+
+    Under ANSI mode (the default) malformed text fails the job instead of
+    silently becoming NULL.
+    """
+    v = _col(value)
+    return F.to_timestamp_ntz(v, F.lit(fmt)) if fmt else F.to_timestamp_ntz(v)
+
+
 def run_day(as_of: dt.date | str) -> Column:
     """The run date as a DATE literal."""
     return F.lit(as_date(as_of))

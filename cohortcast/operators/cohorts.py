@@ -14,6 +14,17 @@ from cohortcast.operators.buyers import distinct_buyers, exclude_buyers
 from cohortcast.operators.windows import round_window
 
 
+def dedup_candidates(df: DataFrame) -> DataFrame:
+    """One row per distinct (push_id, createdate): repeated rows and several cards
+    registered at the same time collapse; different times of one id stay apart."""
+    return df.select("push_id", "createdate").distinct()
+
+
+def audience_filter(df: DataFrame, n: int) -> DataFrame:
+    """Rows of one test audience."""
+    return df.where(F.col("audience") == n)
+
+
 def non_buyer_candidates(
     client_cards: DataFrame,
     buyers: DataFrame,
@@ -26,7 +37,7 @@ def non_buyer_candidates(
     same day at different times stay two candidates.
     """
     windowed = round_window(client_cards.select("push_id", "createdate"), spec, as_of)
-    return exclude_buyers(windowed.distinct(), buyers).select("push_id", "createdate")
+    return exclude_buyers(dedup_candidates(windowed), buyers).select("push_id", "createdate")
 
 
 def candidates_from_tables(tables, spec: RoundSpec, as_of: dt.date | str) -> DataFrame:

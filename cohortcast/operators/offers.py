@@ -104,6 +104,24 @@ def unpivot_block(grid: DataFrame, header_row: int, sheet: str = OFFER_SHEET) ->
     )
 
 
+def unpivot_offer_matrix(wide: DataFrame, id_column: str = "audience") -> DataFrame:
+    """A wide matrix (one column per stage label, one row per audience) to long form.
+
+    All label columns are cast to text first, since a sheet mixes numbers and
+    words and unpivot needs one value type. Output: audience, label, stage_day
+    (NULL for labels that are not '<N> день'), value.
+    """
+    labels = [c for c in wide.columns if c != id_column]
+    as_text = wide.select(id_column, *[F.col(f"`{c}`").cast("string").alias(c) for c in labels])
+    long = as_text.unpivot(id_column, labels, "label", "value")
+    return long.select(
+        F.col(id_column).cast("int").alias("audience"),
+        "label",
+        stage_of_label("label").alias("stage_day"),
+        "value",
+    )
+
+
 def _stages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(d,) for d in STAGE_DAYS], "stage_day int").select(
         "stage_day", stage_label("stage_day").alias("header")

@@ -45,19 +45,26 @@ def stage_list_ledger(spark: SparkSession, root: str) -> Ledger:
     return Ledger(spark, root, fmt="csv", options=CSV_OPTIONS)
 
 
-def audience_rows_ledger(spark: SparkSession, root: str) -> Ledger:
-    return Ledger(spark, root, fmt="parquet")
+def audience_rows_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
+    """Ledger for full-row exports, as Parquet or as CSV with a header."""
+    return Ledger(spark, root, fmt=fmt, options=CSV_OPTIONS if fmt == "csv" else None)
 
 
-def publish_stage_lists(recipients: DataFrame, ledger: Ledger, key: str) -> str:
-    """Writes one id list per non-empty (stage_day, audience) and commits it as current.
+def export_projection(recipients: DataFrame, header: str = EXPORT_HEADER, keys=("stage_day", "audience")) -> DataFrame:
+    """The id under the importer's header column, plus the list keys."""
+    return recipients.select(F.col("push_id").alias(header), *keys)
 
+
+def publish_stage_lists(recipients: DataFrame, ledger: Ledger, key: str, full_rows: bool = False) -> str:
+    """Writes one list per non-empty (stage_day, audience) and commits it as current.
+
+    By default a list holds only the id under the importer's header; with
+    full_rows=True it holds every recipient column instead.
     Rows are rebalanced on the list keys: each list normally lands in one file,
     and adaptive execution splits a list that is much larger than the others.
     """
-    lists = recipients.select(
-        F.col("push_id").alias(EXPORT_HEADER), "stage_day", "audience"
-    ).hint("rebalance", "stage_day", "audience")
+    lists = recipients if full_rows else export_projection(recipients)
+    lists = lists.hint("rebalance", "stage_day", "audience")
     batch = ledger.new_batch(key)
     ledger.write(lists, batch, partition_by=("stage_day", "audience"))
     ledger.commit(batch, key)

@@ -68,3 +68,34 @@ def test_labels(spark):
     assert [r.s for r in rows] == ["3 день", None, "60 день", None]
     assert [r.al for r in rows] == ["Аудитория 2", "Аудитория 1", "Аудитория 5", None]
     assert [r.n for r in rows] == [3, None, None, None]
+
+
+def test_parse_createdate_rejects_bad_text(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import AnalysisException
+
+    from cohortcast.functions import parse_createdate
+
+    ok = spark.createDataFrame([("2024-05-31 23:59:00",)], "s string").select(parse_createdate("s").alias("t"))
+    assert ok.collect()[0].t == dt.datetime(2024, 5, 31, 23, 59)
+    bad = spark.createDataFrame([("31/05/2024",)], "s string").select(parse_createdate("s").alias("t"))
+    with pytest.raises((PySparkException, AnalysisException, Exception)):
+        bad.collect()
+
+
+def test_unpivot_wide_matrix(spark):
+    from cohortcast.operators.offers import unpivot_offer_matrix
+
+    # A made-up two-audience matrix with a number, a blank and a comment column.
+    wide = spark.createDataFrame(
+        [(1, "Скидка", 500, "x"), (2, None, 0, "y")],
+        "audience int, `1 день` string, `3 день` int, `Комментарий` string",
+    )
+    got = sorted(tuple(r) for r in unpivot_offer_matrix(wide).collect())
+    assert got == sorted(
+        [
+            (1, "1 день", 1, "Скидка"), (1, "3 день", 3, "500"), (1, "Комментарий", None, "x"),
+            (2, "1 день", 1, None), (2, "3 день", 3, "0"), (2, "Комментарий", None, "y"),
+        ]
+    )

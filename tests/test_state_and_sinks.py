@@ -123,3 +123,14 @@ def test_stale_list_disappears_and_empty_export_reads_back(spark, scratch):
     current = read_stage_lists(ledger)
     assert current.columns == ["stage_day", "audience", "push_id"]
     assert current.count() == 0
+
+
+def test_full_row_lists(spark, campaign, scratch):
+    from cohortcast.sinks.exports import publish_stage_lists
+    from cohortcast.sinks.ledger import Ledger
+
+    ledger = Ledger(spark, f"{scratch}/full", fmt="parquet")
+    batch = publish_stage_lists(round1_recipients(campaign, AS_OF), ledger, "d", full_rows=True)
+    schema = round1_recipients(campaign, AS_OF).schema
+    back = ledger.read_batch(batch, schema)
+    assert rows(back.select(*schema.names)) == rows(round1_recipients(campaign, AS_OF))

@@ -193,7 +193,9 @@ def offer_table_unchecked(grid: DataFrame, spec: RoundSpec, sheet: str = OFFER_S
     keys = _audiences(spark).withColumn(
         "stage_day", F.explode(F.array(*[F.lit(d) for d in STAGE_DAYS]))
     )
-    return keys.join(cells, ["audience", "stage_day"], "left").select(
+    # Cells of five sheet rows under at most one column per stage once the
+    # block is validated: small and of fixed size, so broadcast.
+    return keys.join(F.broadcast(cells), ["audience", "stage_day"], "left").select(
         F.lit(spec.round_no).cast("int").alias("round_no"),
         "audience",
         "stage_day",

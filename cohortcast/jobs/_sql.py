@@ -1,8 +1,8 @@
-"""Shared DuckDB fragments for the reference SQL kept beside each job.
+"""Shared DuckDB fragments for the SQL statements kept beside each job.
 
-The reference SQL states what a job returns for the default run day, in plain
-SQL over the input tables registered as views. Tests run it with DuckDB and
-compare it with the Spark result.
+Each `<NAME>_SQL` constant states what the job `<name>_job` returns for the
+default run day, in plain SQL over the input tables registered as views. Tests
+run it with DuckDB and compare it with the Spark result.
 """
 
 from __future__ import annotations

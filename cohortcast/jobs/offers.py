@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.config import DEFAULT_AS_OF, ROUNDS
+from cohortcast.config import DEFAULT_AS_OF, ROUND2, ROUNDS
 from cohortcast.functions.labels import audience_label, stage_label
 from cohortcast.jobs._sql import (
+    AGED,
     BUYERS,
     FIRST_COHORT,
     MARKERS,
@@ -16,11 +17,15 @@ from cohortcast.jobs._sql import (
     OFFERS2,
     RECENT,
     SHEET,
+    SECOND_COHORT,
     STAGE_LABELS,
+    STRETCHED,
     with_ctes,
 )
 from cohortcast.operators import offers as O
-from cohortcast.plans.rounds import first_round_lookup
+from cohortcast.operators.cohorts import candidates_from_tables
+from cohortcast.operators.offers import offer_lookup
+from cohortcast.plans.rounds import first_round_lookup, staged_cohort
 from cohortcast.sources.tables import CampaignTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -176,3 +181,24 @@ BLANK_OFFER_HOLDS_SQL = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1, _LOOKUP
 SELECT stage_day, audience, count(*) AS held FROM lookup
 WHERE stage_day IS NOT NULL AND offer IS NULL GROUP BY stage_day, audience
 """
+
+
+def round2_blank_offer_holds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolled second-round clients at a stage who get nothing today because the cell is blank."""
+    t = CampaignTables.load(spark, tables_dir)
+    staged = staged_cohort(candidates_from_tables(t, ROUND2, AS_OF), t.push_registry, ROUND2, AS_OF)
+    looked = offer_lookup(staged.where(F.col("stage_day").isNotNull()), O.offer_table(t.offer_grid, ROUND2), 2)
+    return (
+        looked.where(F.col("offer").isNull())
+        .groupBy("stage_day", "audience")
+        .agg(F.count(F.lit(1)).alias("held"))
+    )
+
+
+ROUND2_BLANK_OFFER_HOLDS_SQL = with_ctes(BUYERS, AGED, SECOND_COHORT, OFFERS2) + f"""
+SELECT f.stage_day, f.audience, count(*) AS held
+FROM (SELECT *, {STRETCHED} AS stage_day FROM second_cohort) f
+LEFT JOIN offers2 o ON o.audience = f.audience AND o.stage_day = f.stage_day
+WHERE f.stage_day IS NOT NULL AND o.offer IS NULL
+GROUP BY f.stage_day, f.audience
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cohortcast.config import DEFAULT_AS_OF, ROUND1
 from cohortcast.functions.dates import calendar_age
 from cohortcast.jobs._sql import BUYERS, CALENDAR_AGE, RECENT, with_ctes
 from cohortcast.jobs._workspace import open_workspace
+from cohortcast.operators.buyers import distinct_buyers, exclude_buyers
+from cohortcast.operators.windows import aged_window
 from cohortcast.operators.cohorts import candidates_from_tables, newcomer_ids, newcomer_rows, registry_filter
 from cohortcast.plans.campaign import enrol_newcomers
 from cohortcast.sources.tables import CampaignTables, read_table
@@ -128,3 +132,36 @@ def registry_enrolment_run_job(spark: SparkSession, tables_dir: str) -> DataFram
 REGISTRY_ENROLMENT_RUN_SQL = with_ctes(BUYERS, RECENT, _NEWCOMERS) + (
     "SELECT push_id FROM push_registry UNION SELECT push_id FROM newcomers"
 )
+
+
+def registry_coverage_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration day of the last 120 days: non-buying clients and how many are enrolled.
+
+    A day with low coverage is a day whose enrolment run did not happen; its
+    clients never enter the first-round chain.
+    """
+    t = CampaignTables.load(spark, tables_dir)
+    regs = aged_window(t.client_cards.select("push_id", "createdate"), AS_OF, 0, 120)
+    pairs = exclude_buyers(
+        regs.select("push_id", F.to_date("createdate").alias("reg_date")).distinct(),
+        distinct_buyers(t.client_cards, t.receipts, t.online_sales),
+    )
+    enrolled = t.push_registry.select("push_id").where(F.col("push_id").isNotNull()).distinct()
+    return (
+        pairs.join(enrolled.withColumn("_enrolled", F.lit(1)), "push_id", "left")
+        .groupBy("reg_date")
+        .agg(F.count(F.lit(1)).alias("non_buyers"), F.count("_enrolled").alias("enrolled"))
+        .withColumn("coverage", F.col("enrolled") / F.col("non_buyers"))
+    )
+
+
+REGISTRY_COVERAGE_BY_DAY_SQL = with_ctes(BUYERS) + f"""
+SELECT reg_date, count(*) AS non_buyers,
+       count(*) FILTER (WHERE push_id IN (SELECT push_id FROM push_registry)) AS enrolled,
+       count(*) FILTER (WHERE push_id IN (SELECT push_id FROM push_registry)) / count(*) AS coverage
+FROM (SELECT DISTINCT push_id, CAST(createdate AS DATE) AS reg_date FROM client_cards
+      WHERE createdate > TIMESTAMP '{AS_OF - dt.timedelta(days=120)} 00:00:00'
+        AND createdate < TIMESTAMP '{AS_OF} 00:00:00'
+        AND push_id NOT IN (SELECT push_id FROM buyers))
+GROUP BY reg_date
+"""

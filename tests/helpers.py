@@ -1,4 +1,4 @@
-"""Shared helpers for comparing Spark results with reference SQL in DuckDB."""
+"""Shared helpers for comparing Spark results with SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on that SQL."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB on it."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def _pairs():
 
 @pytest.mark.parametrize("job,sql", _pairs())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     expected = duck(tables).execute(sql).fetchall()
     assert_same_rows(job(spark, tables), expected)

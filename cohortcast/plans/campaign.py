@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import ROUND1, ROUND2, as_date
-from cohortcast.operators.cohorts import candidates_from_tables, newcomer_ids
+from cohortcast.operators.buyers import distinct_buyers
+from cohortcast.operators.cohorts import candidates_from_tables, newcomer_ids, non_buyer_candidates
 from cohortcast.operators.offers import offer_table
 from cohortcast.plans.rounds import recipients_from
 from cohortcast.sinks.exports import (
@@ -43,16 +44,26 @@ def enrol_newcomers(tables: CampaignTables, registry: RegistryStore, as_of) -> t
     return registry.enrol(newcomer_ids(candidates, as_of), label=f"enrol-{as_of.isoformat()}")
 
 
+def _candidates(tables: CampaignTables, spec, as_of: dt.date, buyers: DataFrame | None) -> DataFrame:
+    if buyers is None:
+        return candidates_from_tables(tables, spec, as_of)
+    return non_buyer_candidates(tables.client_cards, buyers, spec, as_of)
+
+
 def run_round1(
     tables: CampaignTables,
     registry: RegistryStore,
     export_root: str,
     as_of: dt.date | str,
+    buyers: DataFrame | None = None,
 ) -> RunResult:
-    """Round 1 for one day: enrol, select recipients, publish one id list per stage and audience."""
+    """Round 1 for one day: enrol, select recipients, publish one id list per stage and audience.
+
+    `buyers` may pass a buyer set already computed for the day (see run_day).
+    """
     as_of = as_date(as_of)
     offers = offer_table(tables.offer_grid, ROUND1)
-    candidates = candidates_from_tables(tables, ROUND1, as_of).checkpoint(eager=True)
+    candidates = _candidates(tables, ROUND1, as_of, buyers).checkpoint(eager=True)
     batch, _ = registry.enrol(newcomer_ids(candidates, as_of), label=f"enrol-{as_of.isoformat()}")
     recipients = recipients_from(
         candidates, registry.read(missing_ok=False), offers, ROUND1, as_of
@@ -67,6 +78,7 @@ def run_round2(
     registry: RegistryStore,
     export_root: str,
     as_of: dt.date | str,
+    buyers: DataFrame | None = None,
 ) -> RunResult:
     """Round 2 for one day: read-only registry, full rows published per audience.
 
@@ -76,7 +88,7 @@ def run_round2(
     as_of = as_date(as_of)
     enrolled = registry.read(missing_ok=False)
     offers = offer_table(tables.offer_grid, ROUND2)
-    candidates = candidates_from_tables(tables, ROUND2, as_of)
+    candidates = _candidates(tables, ROUND2, as_of, buyers)
     recipients = recipients_from(candidates, enrolled, offers, ROUND2, as_of).checkpoint(eager=True)
     ledger = audience_rows_ledger(tables.client_cards.sparkSession, export_root)
     export_batch = publish_audience_rows(recipients, ledger, key=f"round2-{as_of.isoformat()}")
@@ -90,9 +102,16 @@ def run_day(
     round2_export: str,
     as_of: dt.date | str,
 ) -> DataFrame:
-    """Both rounds in order (round 1 enrols first); every notification due, tagged by round."""
-    r1 = run_round1(tables, registry, round1_export, as_of)
-    r2 = run_round2(tables, registry, round2_export, as_of)
+    """Both rounds in order (round 1 enrols first); every notification due, tagged by round.
+
+    The buyer set, the costliest part (it reads all receipts), does not depend
+    on the round, so it is computed once and checkpointed for both.
+    """
+    buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales).checkpoint(
+        eager=True
+    )
+    r1 = run_round1(tables, registry, round1_export, as_of, buyers)
+    r2 = run_round2(tables, registry, round2_export, as_of, buyers)
     return r1.recipients.select(F.lit(1).alias("round_no"), "*").unionByName(
         r2.recipients.select(F.lit(2).alias("round_no"), "*")
     )

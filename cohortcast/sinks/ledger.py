@@ -103,8 +103,9 @@ class Ledger:
     def read_committed(self, schema: T.StructType) -> DataFrame:
         """All batches, each logical key counted once (its first commit), with a `batch` column.
 
-        The batch folders are partitions of one dataset, so the semi join with
-        the commit list prunes uncommitted or replayed batches at planning time.
+        The batch folders are partitions of one dataset; the semi join with the
+        commit list lets dynamic partition pruning skip uncommitted or replayed
+        batches instead of reading them.
         """
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
         if not path_exists(self.spark, self.root):

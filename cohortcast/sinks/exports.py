@@ -68,6 +68,8 @@ def publish_stage_lists(recipients: DataFrame, ledger: Ledger, key: str, full_ro
     batch = ledger.new_batch(key)
     ledger.write(lists, batch, partition_by=("stage_day", "audience"))
     ledger.commit(batch, key)
+    # Lists this run published before are removed outright.
+    ledger.discard_own_superseded()
     return batch
 
 
@@ -89,6 +91,7 @@ def publish_audience_rows(recipients: DataFrame, ledger: Ledger, key: str) -> st
     batch = ledger.new_batch(key)
     ledger.write(rows, batch, partition_by=("audience",))
     ledger.commit(batch, key)
+    ledger.discard_own_superseded()
     return batch
 
 

@@ -35,6 +35,13 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Removes a folder this process wrote in the same run (callers guarantee that)."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
     root = spark.sparkContext.getCheckpointDir()

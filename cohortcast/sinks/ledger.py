@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortcast.sinks.fs import path_exists
+from cohortcast.sinks.fs import path_exists, remove_tree
 
 COMMITS_SCHEMA = T.StructType(
     [
@@ -38,6 +38,7 @@ class Ledger:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self._written: list[str] = []
 
     @property
     def commits_path(self) -> str:
@@ -55,6 +56,7 @@ class Ledger:
         writer = df.write.mode("append").format(self.fmt).options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.append(batch)
         writer.save(self.batch_path(batch))
 
     def commit(self, batch: str, key: str, rows: int | None = None) -> None:
@@ -84,6 +86,18 @@ class Ledger:
         row = self.commits().orderBy(F.desc("committed_at"), F.desc("batch")).select("batch").first()
         return None if row is None else row["batch"]
 
+    def discard_own_superseded(self) -> list[str]:
+        """Deletes batches this ledger object wrote earlier in this run and that are
+        no longer the latest commit. Batches written by other runs are never touched;
+        they stay superseded (invisible to current reads) until retention removes them.
+        """
+        latest = self.latest_batch()
+        gone = [b for b in self._written if b != latest]
+        for b in gone:
+            remove_tree(self.spark, self.batch_path(b))
+        self._written = [b for b in self._written if b == latest]
+        return gone
+
     def read_batch(self, batch: str, schema: T.StructType) -> DataFrame:
         """One batch with the given schema (data plus partition columns).
 

@@ -134,3 +134,23 @@ def test_full_row_lists(spark, campaign, scratch):
     schema = round1_recipients(campaign, AS_OF).schema
     back = ledger.read_batch(batch, schema)
     assert rows(back.select(*schema.names)) == rows(round1_recipients(campaign, AS_OF))
+
+
+def test_same_run_snapshot_replacement_removes_old_lists(spark, scratch):
+    from cohortcast.sinks.exports import publish_stage_lists
+
+    ledger = stage_list_ledger(spark, f"{scratch}/lists")
+    t = tables(
+        spark, [(13, 13, ts("2024-05-28 10:00")), (14, 14, ts("2024-05-29 10:00"))], registry=[13, 14]
+    )
+    first = publish_stage_lists(round1_recipients(t, dt.date(2024, 5, 31)), ledger, "d1")
+    assert os.path.exists(f"{scratch}/lists/batch={first}")
+    second = publish_stage_lists(round1_recipients(t, AS_OF), ledger, "d2")
+    assert not os.path.exists(f"{scratch}/lists/batch={first}")
+    assert ledger.latest_batch() == second
+    assert rows(read_stage_lists(ledger)) == [(3, 5, 14)]
+    # A ledger opened by a later run supersedes but never deletes earlier runs' batches.
+    later = stage_list_ledger(spark, f"{scratch}/lists")
+    third = publish_stage_lists(round1_recipients(t, AS_OF), later, "d3")
+    assert os.path.exists(f"{scratch}/lists/batch={second}")
+    assert later.latest_batch() == third

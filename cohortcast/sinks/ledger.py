@@ -60,9 +60,14 @@ class Ledger:
         writer.save(self.batch_path(batch))
 
     def commit(self, batch: str, key: str, rows: int | None = None) -> None:
+        """Appends the commit row under `_commits/key=<key>/`, so whether a key has
+        committed is one folder lookup, however long the ledger grows."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(batch, key, now, rows)], COMMITS_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+        row.coalesce(1).write.mode("append").partitionBy("key").parquet(self.commits_path)
+
+    def is_committed(self, key: str) -> bool:
+        return path_exists(self.spark, f"{self.commits_path}/key={key}")
 
     def commits(self) -> DataFrame:
         if not path_exists(self.spark, self.commits_path):

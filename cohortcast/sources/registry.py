@@ -30,6 +30,18 @@ class RegistryBusy(RuntimeError):
 _STORED = T.StructType(list(REGISTRY_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
 
 
+def read_registry_csv(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
+    """A registry kept as CSV with a `push_id` header (for importing an existing list).
+
+    A missing file is an empty registry when missing_ok, else an error.
+    """
+    if not path_exists(spark, path):
+        if missing_ok:
+            return spark.createDataFrame([], REGISTRY_SCHEMA)
+        raise RegistryMissing(f"no enrolment registry at {path}")
+    return spark.read.schema(REGISTRY_SCHEMA).option("header", "true").csv(path)
+
+
 class RegistryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -40,7 +40,7 @@ def run_until_caught_up(stream_writer, checkpoint: str) -> None:
 
 
 def _already_committed(ledger: Ledger, key: str) -> bool:
-    return ledger.commits().where(F.col("key") == key).limit(1).count() > 0
+    return ledger.is_committed(key)
 
 
 def check_owners(client_cards: DataFrame, receipts: DataFrame) -> DataFrame:

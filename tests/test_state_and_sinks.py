@@ -154,3 +154,15 @@ def test_same_run_snapshot_replacement_removes_old_lists(spark, scratch):
     third = publish_stage_lists(round1_recipients(t, AS_OF), later, "d3")
     assert os.path.exists(f"{scratch}/lists/batch={second}")
     assert later.latest_batch() == third
+
+
+def test_registry_csv_import(spark, scratch):
+    from cohortcast.sources.registry import read_registry_csv
+
+    path = f"{scratch}/pipl.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("push_id\n13\n-7\n13\n")
+    assert sorted(r.push_id for r in read_registry_csv(spark, path).collect()) == [-7, 13, 13]
+    assert read_registry_csv(spark, f"{scratch}/absent.csv").count() == 0
+    with pytest.raises(RegistryMissing):
+        read_registry_csv(spark, f"{scratch}/absent.csv", missing_ok=False)

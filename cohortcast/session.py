@@ -15,15 +15,34 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Post-shuffle partitions of about this size; larger ones are split when skewed.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Bloom filters built from the small side of a selective join prune the
+    # large side (receipts against online receipt ids) before it is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     # Timestamps are TIMESTAMP_NTZ throughout; pin the zone anyway so any
     # zone-aware value a caller passes in means the same on every executor.
     "spark.sql.session.timeZone": "UTC",
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def initial_partitions(input_bytes: int, partition_bytes: int = 128 << 20, minimum: int = 200) -> int:
+    """Shuffle partitions to start from for a job reading `input_bytes`.
+
+    Adaptive execution coalesces partitions that turn out small, so starting
+    high only costs planning; starting low makes every task spill.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
+def tune(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Applies JOB_SETTINGS; with the input size, also the initial shuffle partition count."""
     for k, v in JOB_SETTINGS.items():
         spark.conf.set(k, v)
+    if input_bytes:
+        spark.conf.set(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions(input_bytes))
+        )
     return spark
 
 

@@ -26,13 +26,17 @@ JOB_SETTINGS = {
 }
 
 
-def initial_partitions(input_bytes: int, partition_bytes: int = 128 << 20, minimum: int = 200) -> int:
+def initial_partitions(
+    input_bytes: int, input_per_partition: int = 1 << 30, minimum: int = 200, maximum: int = 100_000
+) -> int:
     """Shuffle partitions to start from for a job reading `input_bytes`.
 
-    Adaptive execution coalesces partitions that turn out small, so starting
-    high only costs planning; starting low makes every task spill.
+    The jobs shuffle a few key columns, far less than they read, so one
+    partition per GiB of input is generous. Adaptive execution coalesces
+    partitions that turn out small, so starting high costs little, while
+    starting low makes every task spill.
     """
-    return max(minimum, -(-input_bytes // partition_bytes))
+    return min(maximum, max(minimum, -(-input_bytes // input_per_partition)))
 
 
 def tune(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:

@@ -58,9 +58,9 @@ def buyer_checks(client_cards: DataFrame, receipts: DataFrame, online_sales: Dat
     clients = client_cards.select("push_id", "card_number", "createdate").where(
         F.col("card_number").isNotNull()
     )
-    return skew_join(online_receipts, clients, "card_number").select(
-        "push_id", "createdate", "id_check"
-    )
+    return skew_join(
+        online_receipts, clients, "card_number", hot_from=receipts.select("card_number")
+    ).select("push_id", "createdate", "id_check")
 
 
 def client_checks(client_cards: DataFrame, receipts: DataFrame) -> DataFrame:

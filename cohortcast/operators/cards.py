@@ -78,4 +78,8 @@ def buyer_receipts(client_cards: DataFrame, receipts: DataFrame, online_sales: D
     clients = client_cards.select("push_id", "card_number").where(
         F.col("card_number").isNotNull()
     ).distinct()
-    return skew_join(online, clients, "card_number").select("push_id", "id_check").distinct()
+    return (
+        skew_join(online, clients, "card_number", hot_from=receipts.select("card_number"))
+        .select("push_id", "id_check")
+        .distinct()
+    )

@@ -46,15 +46,21 @@ def skew_join(
     key: str,
     keep_unmatched_small: bool = False,
     salts: int = 32,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `big` and `small` on `key`, spreading `big`'s hot keys over `salts` tasks.
 
     keep_unmatched_small=False gives the inner join; True keeps every `small` row
     without a partner once, with NULLs for `big`'s columns (a left join from
     `small`). Columns of both sides are returned, the key once.
+
+    hot_from: for the inner join, a cheaper table to find hot keys in (such as
+    the raw table `big` is derived from), so detection does not recompute `big`.
     """
-    # Hot keys are drawn from `big` itself, so every hot key has `big` rows.
-    hot = hot_keys(big, key)
+    if hot_from is not None and keep_unmatched_small:
+        raise ValueError("hot keys must come from `big` when unmatched rows are kept")
+    # By default hot keys are drawn from `big` itself, so every hot key has `big` rows.
+    hot = hot_keys(big if hot_from is None else hot_from, key)
     flags = F.broadcast(hot.select(key, F.lit(True).alias(_HOT)))
 
     big_cols = list(big.columns)

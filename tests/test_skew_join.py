@@ -38,3 +38,11 @@ def test_keep_unmatched_matches_left_join(spark):
     )
     exp = Counter(tuple(r) for r in small.join(big, "k", "left").select("k", "v", "w").collect())
     assert got == exp
+
+
+def test_inner_with_hot_keys_from_a_proxy(spark):
+    big, small = _big(spark), _small(spark)
+    proxy = big.select("k")
+    got = Counter(tuple(r) for r in skew_join(big, small, "k", hot_from=proxy).select("k", "v", "w").collect())
+    exp = Counter(tuple(r) for r in big.join(small, "k", "inner").select("k", "v", "w").collect())
+    assert got == exp

@@ -152,10 +152,14 @@ def grid_validation(grid: DataFrame, sheet: str = OFFER_SHEET) -> DataFrame:
     for spec in ROUNDS.values():
         cols = stage_columns(grid, spec, sheet)
         counts = cols.groupBy("stage_day").agg(F.count(F.lit(1)).cast("int").alias("header_columns"))
+        # An audience row is blank for a stage when none of the stage's columns
+        # holds an offer in it (so a repeated column never counts a row twice).
         blanks = (
             offer_table_unchecked(grid, spec, sheet)
+            .groupBy("stage_day", "audience")
+            .agg(F.max(F.col("offer").isNotNull()).alias("_has_offer"))
             .groupBy("stage_day")
-            .agg(F.sum(F.col("offer").isNull().cast("int")).cast("int").alias("blank_cells"))
+            .agg(F.sum((~F.col("_has_offer")).cast("int")).cast("int").alias("blank_cells"))
         )
         part = (
             _stages(spark)

@@ -116,3 +116,18 @@ def test_unreachable_missing_stage_is_allowed(spark):
     offers = load_offers(t.offer_grid)
     assert offers.count() == 210
     assert offers.where("round_no = 2 AND stage_day = 60 AND offer IS NOT NULL").count() == 0
+
+
+def test_validation_counts_repeated_and_missing_columns(spark):
+    from cohortcast.operators.offers import grid_validation
+
+    grid = offer_grid_rows(blank={(1, 2, 9), (1, 4, 9)}, repeat_stage=(1, 9), drop_stage=(2, 33))
+    t = tables(spark, CLIENTS, grid=grid)
+    got = {(r.round_no, r.stage_day): (r.header_columns, r.blank_cells, r.status, r.reachable)
+           for r in grid_validation(t.offer_grid).collect()}
+    assert len(got) == 42
+    # The repeated stage-9 column has no cells; the first has two blank rows.
+    assert got[(1, 9)] == (2, 2, "duplicate", True)
+    assert got[(2, 33)] == (0, 5, "missing", True)
+    assert got[(2, 60)] == (1, 0, "ok", False)
+    assert got[(1, 3)] == (1, 0, "ok", True)

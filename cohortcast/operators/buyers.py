@@ -89,7 +89,8 @@ def exclude_buyers(df: DataFrame, buyers: DataFrame, null_aware: bool = True, ke
     buyers exclude nothing.
     """
     ids = buyers.select(F.col("push_id").alias(key))
-    kept = df.join(ids.where(F.col(key).isNotNull()), key, "left_anti")
+    # Equality never matches NULL, so NULL buyer ids exclude nothing here.
+    kept = df.join(ids, key, "left_anti")
     if not null_aware:
         return kept
     summary = ids.agg(

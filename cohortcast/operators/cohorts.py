@@ -37,7 +37,9 @@ def non_buyer_candidates(
     same day at different times stay two candidates.
     """
     windowed = round_window(client_cards.select("push_id", "createdate"), spec, as_of)
-    return exclude_buyers(dedup_candidates(windowed), buyers).select("push_id", "createdate")
+    # Exclusion is per id, so it commutes with deduplication; excluding first
+    # lets the deduplication reuse the anti join's partitioning by push_id.
+    return dedup_candidates(exclude_buyers(windowed, buyers))
 
 
 def candidates_from_tables(tables, spec: RoundSpec, as_of: dt.date | str) -> DataFrame:

@@ -193,7 +193,8 @@ def offer_table_unchecked(grid: DataFrame, spec: RoundSpec, sheet: str = OFFER_S
     body = body_cells(grid, spec.header_row, sheet=sheet).select(
         (F.col("row_no") - spec.header_row).cast("int").alias("audience"), "col_no", "value"
     )
-    cells = cols.join(body, "col_no", "inner").select("audience", "stage_day", "value")
+    # Stage columns are header cells of one sheet row: bounded by the sheet width.
+    cells = F.broadcast(cols).join(body, "col_no", "inner").select("audience", "stage_day", "value")
     keys = _audiences(spark).withColumn(
         "stage_day", F.explode(F.array(*[F.lit(d) for d in STAGE_DAYS]))
     )

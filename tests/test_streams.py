@@ -83,3 +83,40 @@ def test_lateness_keeps_latest_figures(spark, landing, scratch):
         .collect()
     }
     assert got == exp
+
+
+def test_daily_buyers_across_restart(spark, landing, odd_dir, scratch):
+    parts, lines = landing
+    folder = f"{scratch}/incoming"
+    t = CampaignTables.load(spark, odd_dir)
+    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
+    paths = S.StreamPaths(f"{scratch}/ck_d", f"{scratch}/daily")
+    _feed(spark, parts, folder, 1)
+    S.count_daily_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
+    _feed(spark, parts, folder, N_FILES)
+    S.count_daily_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
+    got = {r.sale_date: (r.buyers, r.lines) for r in S.read_daily_buyers(spark, paths.output).collect()}
+    linked = lines.join(owners, "id_check").withColumn("d", F.to_date("sale_time"))
+    buyers = {r.d: r.n for r in linked.groupBy("d").agg(F.count_distinct("push_id").alias("n")).collect()}
+    counted = (
+        lines.join(owners.select("id_check").distinct(), "id_check", "left_semi")
+        .groupBy(F.to_date("sale_time").alias("d"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    exp = {r.d: (buyers[r.d], r.n) for r in counted.collect()}
+    assert got == exp
+
+
+def test_withdrawals_leave_the_full_table_recipients(spark, landing, odd_dir, scratch):
+    from cohortcast.plans.rounds import round1_recipients
+
+    parts, _ = landing
+    folder = f"{scratch}/incoming"
+    _feed(spark, parts, folder, N_FILES)
+    t = CampaignTables.load(spark, odd_dir)
+    start = round1_recipients(t.with_online_sales(spark.createDataFrame([], SALE_LINES_SCHEMA)), "2024-06-01")
+    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
+    paths = S.StreamPaths(f"{scratch}/ck_w", f"{scratch}/withdrawn")
+    S.withdraw_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
+    got = S.current_recipients(start.checkpoint(eager=True), spark, paths.output)
+    assert rows(got) == rows(round1_recipients(t, "2024-06-01"))

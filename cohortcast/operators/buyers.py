@@ -111,7 +111,13 @@ def buyer_overlap_audit(df: DataFrame, checks: DataFrame) -> DataFrame:
     b = checks.select(
         "push_id", F.col("createdate").alias("buyer_createdate"), "id_check"
     )
-    # The till card's owner carries many receipts, so spread hot ids.
-    return skew_join(b, df.select("push_id", "createdate"), "push_id").select(
+    audited = df.select("push_id", "createdate")
+    # Only buyer rows of audited ids can match; for a recipient list that is
+    # almost nothing, so the fan-out join below works on a small remainder.
+    relevant = b.join(audited.select("push_id"), "push_id", "left_semi")
+    # An inner sort-merge join: adaptive execution splits the partition of a
+    # hot id (the till card's owner) on the buyer side and replicates the few
+    # matching audited rows, so no detection pass over the buyer rows is needed.
+    return relevant.join(audited, "push_id", "inner").select(
         "push_id", "createdate", "buyer_createdate", "id_check"
     )

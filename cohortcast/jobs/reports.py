@@ -159,3 +159,44 @@ def recipient_sample_job(spark: SparkSession, tables_dir: str, fraction: float =
     """A reproducible one-percent sample of first-round recipients for manual checks."""
     r = round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
     return hash_sample(r, ["push_id", "createdate"], fraction, seed)
+
+
+def round1_send_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected first-round sends per day, stage and audience for the week after the run day."""
+    return R.round1_send_forecast(CampaignTables.load(spark, tables_dir), AS_OF, 7)
+
+
+_FORECAST_DAYS = f"""
+days AS (
+  SELECT CAST(range AS DATE) AS send_date
+  FROM range(DATE '{AS_OF}' + 1, DATE '{AS_OF}' + 8, INTERVAL 1 DAY)
+)"""
+
+ROUND1_SEND_FORECAST_SQL = with_ctes(BUYERS, OFFERS1, _FORECAST_DAYS) + f""",
+nb AS (
+  SELECT DISTINCT push_id, createdate FROM client_cards
+  WHERE createdate > TIMESTAMP '{AS_OF}' + INTERVAL 1 DAY - INTERVAL 61 DAY
+    AND push_id NOT IN (SELECT push_id FROM buyers)
+),
+per_day AS (
+  SELECT d.send_date, nb.push_id, nb.createdate,
+         CAST(d.send_date - CAST(nb.createdate AS DATE) AS INTEGER) AS age_days
+  FROM days d JOIN nb ON nb.createdate > CAST(d.send_date - 61 AS TIMESTAMP)
+),
+first_enrol AS (
+  SELECT push_id, min(CAST(createdate AS DATE)) + 1 AS first_day FROM nb
+  WHERE CAST(createdate AS DATE) >= DATE '{AS_OF}' - 1 GROUP BY push_id
+),
+due AS (
+  SELECT p.send_date, p.push_id, CAST(((p.push_id % 5) + 5) % 5 + 1 AS INTEGER) AS audience,
+         CASE WHEN p.age_days = 1 OR (p.age_days BETWEEN 3 AND 60 AND p.age_days % 3 = 0)
+              THEN p.age_days END AS stage_day
+  FROM per_day p LEFT JOIN first_enrol f ON f.push_id = p.push_id
+  WHERE p.age_days <> 0
+    AND (p.push_id IN (SELECT push_id FROM push_registry) OR f.first_day <= p.send_date)
+)
+SELECT due.send_date, due.stage_day, due.audience, count(*) AS recipients
+FROM due JOIN offers1 o ON o.audience = due.audience AND o.stage_day = due.stage_day
+WHERE o.offer IS NOT NULL
+GROUP BY due.send_date, due.stage_day, due.audience
+"""

@@ -165,3 +165,42 @@ def cohort_buyer_share(tables: CampaignTables) -> DataFrame:
         )
         .withColumn("buyer_share", F.col("buyers") / F.col("clients"))
     )
+
+
+def round1_send_forecast(tables: CampaignTables, as_of: dt.date | str, horizon: int = 7) -> DataFrame:
+    """First-round sends expected on each of the next `horizon` days, per stage and audience.
+
+    Assumes the tables as they stand: no new purchases or registrations, and a
+    run every day. On day d the registry then holds the stored ids plus every
+    non-buyer registered on as_of - 1 .. d - 1 (each run enrols the day before
+    it). Each candidate row is expanded over the horizon (a fixed number of
+    days per row), aged for each day, and the usual stage, registry and offer
+    rules applied, in one pass.
+    """
+    as_of = as_date(as_of)
+    buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+    earliest_window = as_of + dt.timedelta(days=1)
+    cands = non_buyer_candidates(tables.client_cards, buyers, ROUND1, earliest_window)
+    days = F.sequence(F.lit(as_of + dt.timedelta(days=1)), F.lit(as_of + dt.timedelta(days=horizon)))
+    per_day = cands.withColumn("send_date", F.explode(days)).where(
+        F.col("createdate") > F.date_sub("send_date", ROUND1.window_days[1]).cast("timestamp_ntz")
+    ).withColumn("age_days", F.datediff("send_date", F.to_date("createdate")))
+    first_enrol = (
+        cands.where(F.to_date("createdate") >= F.lit(as_of - dt.timedelta(days=1)))
+        .groupBy("push_id")
+        .agg(F.date_add(F.min(F.to_date("createdate")), 1).alias("_first_enrol"))
+    )
+    stored = tables.push_registry.select("push_id").where(F.col("push_id").isNotNull()).distinct()
+    offers = offer_table(tables.offer_grid, ROUND1).select("audience", "stage_day", "offer")
+    due = (
+        per_day.where(F.col("age_days") != 0)
+        .withColumn("stage_day", stage_by_rule("age_days", ROUND1.stage_rule))
+        .where(F.col("stage_day").isNotNull())
+        .join(stored.withColumn("_stored", F.lit(True)), "push_id", "left")
+        .join(first_enrol, "push_id", "left")
+        .where(F.col("_stored").isNotNull() | (F.col("_first_enrol") <= F.col("send_date")))
+        .withColumn("audience", audience_bucket("push_id"))
+        .join(F.broadcast(offers), ["audience", "stage_day"], "inner")
+        .where(F.col("offer").isNotNull())
+    )
+    return due.groupBy("send_date", "stage_day", "audience").agg(F.count(F.lit(1)).alias("recipients"))

@@ -62,3 +62,23 @@ def test_rebuild_matches_a_daily_enrolment_loop(spark, scratch):
     got = {r.push_id: r.enrolled_on for r in rebuilt_registry(t, start, end).collect()}
     assert got == first_day
     assert 4 not in got and 6 not in got
+
+
+def test_send_forecast_matches_a_replay_of_the_coming_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cohortcast.plans.reports import round1_send_forecast
+
+    t = _campaign(spark)
+    as_of = dt.date(2024, 5, 27)
+    reg = RegistryStore(spark, f"{scratch}/future")
+    reg.seed_from(t.push_registry)
+    replay = backfill_round1(t, reg, f"{scratch}/future_runs", as_of, as_of + dt.timedelta(days=7))
+    expected = (
+        replay.where(F.col("run_date") > F.lit(as_of))
+        .groupBy(F.col("run_date").alias("send_date"), "stage_day", "audience")
+        .agg(F.count(F.lit(1)).alias("recipients"))
+    )
+    got = round1_send_forecast(t, as_of, 7)
+    assert rows(got) == rows(expected.select(*got.columns))
+    assert got.count() > 0

@@ -20,6 +20,11 @@ JOB_SETTINGS = {
     # Bloom filters built from the small side of a selective join prune the
     # large side (receipts against online receipt ids) before it is shuffled.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streaming state (earliest arrival per buyer) grows with the buyer set;
+    # RocksDB keeps it off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Timestamps are TIMESTAMP_NTZ throughout; pin the zone anyway so any
     # zone-aware value a caller passes in means the same on every executor.
     "spark.sql.session.timeZone": "UTC",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.config import DEFAULT_AS_OF, ROUND2, ROUNDS
+from cohortcast.config import DEFAULT_AS_OF, OFFERS_SCHEMA, ROUND2, ROUNDS
 from cohortcast.functions.labels import audience_label, stage_label
 from cohortcast.jobs._sql import (
     AGED,
@@ -26,6 +26,9 @@ from cohortcast.operators import offers as O
 from cohortcast.operators.cohorts import candidates_from_tables
 from cohortcast.operators.offers import offer_lookup
 from cohortcast.plans.rounds import first_round_lookup, staged_cohort
+from cohortcast.sinks.exports import publish_offer_table
+from cohortcast.sinks.fs import new_workspace
+from cohortcast.sinks.ledger import Ledger
 from cohortcast.sources.tables import CampaignTables, read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -36,8 +39,15 @@ def _grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offer_sheet_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both offer blocks as a validated long table keyed by round, audience and stage."""
-    return O.load_offers(_grid(spark, tables_dir))
+    """Both offer blocks as a validated long table keyed by round, audience and stage.
+
+    The table is validated, written as the current offer snapshot, and returned
+    as read back.
+    """
+    offers = O.load_offers(_grid(spark, tables_dir))
+    ledger = Ledger(spark, f"{new_workspace(spark, 'offer-sheet')}/offers")
+    batch = publish_offer_table(offers, ledger, key=f"offers-{AS_OF}")
+    return ledger.read_batch(batch, OFFERS_SCHEMA)
 
 
 OFFER_SHEET_LOAD_SQL = with_ctes(OFFERS1, OFFERS2) + """

@@ -108,3 +108,16 @@ def write_quarantine(flagged: DataFrame, ledger: Ledger, key: str) -> str:
     ledger.write(flagged, batch)
     ledger.commit(batch, key)
     return batch
+
+
+def publish_offer_table(offers: DataFrame, ledger: Ledger, key: str) -> str:
+    """Writes a validated long offer table (210 rows) as the current offer snapshot.
+
+    Validation happens when the table is built, so a sheet with a missing or
+    repeated stage fails before anything is written.
+    """
+    batch = ledger.new_batch(key)
+    ledger.write(offers.coalesce(1), batch)
+    ledger.commit(batch, key)
+    ledger.discard_own_superseded()
+    return batch

@@ -166,3 +166,26 @@ def test_registry_csv_import(spark, scratch):
     assert read_registry_csv(spark, f"{scratch}/absent.csv").count() == 0
     with pytest.raises(RegistryMissing):
         read_registry_csv(spark, f"{scratch}/absent.csv", missing_ok=False)
+
+
+def test_round2_rows_as_csv(spark, campaign, scratch):
+    from cohortcast.plans.rounds import round2_recipients
+    from cohortcast.sinks.exports import publish_audience_rows
+
+    ledger = audience_rows_ledger(spark, f"{scratch}/r2csv", fmt="csv")
+    publish_audience_rows(round2_recipients(campaign, AS_OF), ledger, "d")
+    back = read_audience_rows(ledger)
+    assert [(r.push_id, r.stage_day, r.audience, r.offer) for r in back.collect()] == [
+        (21, 30, 2, "R2-A2-D30")
+    ]
+    files = glob.glob(f"{scratch}/r2csv/batch=*/audience=2/*.csv")
+    with open(files[0], encoding="utf-8") as fh:
+        assert fh.readline().strip() == "push_id,createdate,age_days,stage_day,offer"
+
+
+def test_command_line_lists_jobs(capsys):
+    from cohortcast.__main__ import main
+
+    main(["--list"])
+    out = capsys.readouterr().out
+    assert "round1_recipients" in out and "offer_sheet_load" in out

@@ -81,25 +81,30 @@ def exclude_buyers(df: DataFrame, buyers: DataFrame, null_aware: bool = True, ke
     null_aware=True follows SQL `key NOT IN (SELECT push_id FROM buyers)`: a NULL
     buyer id empties the result, and a NULL `key` survives only when there are no
     buyers. It is planned as a shuffle anti join plus a one-row summary of the
-    buyer set (row count, any NULL id) joined by broadcast, not as Spark's
+    buyer set (non-NULL count, any NULL id) joined by broadcast, not as Spark's
     null-aware anti join, which would broadcast the ever-growing buyer set.
-    The summary is a global aggregate, so it has exactly one row. Both read the
-    same buyer subplan, whose shuffle Spark then computes once.
+    The summary is one global aggregate, so it has exactly one row.
     null_aware=False is the plain anti join: NULL keys always stay and NULL
     buyers exclude nothing.
     """
     ids = buyers.select(F.col("push_id").alias(key))
-    # Equality never matches NULL, so NULL buyer ids exclude nothing here.
-    kept = df.join(ids, key, "left_anti")
+    known = ids.where(F.col(key).isNotNull())
+    kept = df.join(known, key, "left_anti")
     if not null_aware:
         return kept
-    summary = ids.agg(
-        F.count(F.lit(1)).alias("_n_buyers"),
-        F.coalesce(F.max(F.col(key).isNull()), F.lit(False)).alias("_null_buyer"),
+    # One-row summary: how many non-NULL buyers (planned from the same subplan
+    # as the anti join's right side, so its shuffle is reused) and whether a
+    # NULL buyer exists (a scan of the few NULL-id rows).
+    marks = known.select(F.lit(1).alias("_known"), F.lit(0).alias("_null")).unionByName(
+        ids.where(F.col(key).isNull()).select(F.lit(0).alias("_known"), F.lit(1).alias("_null"))
+    )
+    summary = marks.agg(
+        F.coalesce(F.sum("_known"), F.lit(0)).alias("_n_buyers"),
+        F.coalesce(F.max("_null") == 1, F.lit(False)).alias("_null_buyer"),
         F.lit(1).alias("_one"),
     )
     guarded = kept.withColumn("_one", F.lit(1)).join(F.broadcast(summary), "_one", "inner")
-    keep = (F.col("_n_buyers") == 0) | (F.col(key).isNotNull() & ~F.col("_null_buyer"))
+    keep = ~F.col("_null_buyer") & ((F.col("_n_buyers") == 0) | F.col(key).isNotNull())
     return guarded.where(keep).drop("_one", "_n_buyers", "_null_buyer")
 
 

@@ -14,6 +14,7 @@ from cohortcast.functions.dates import registration_day
 from cohortcast.operators.buyers import distinct_buyers, exclude_buyers
 from cohortcast.operators.cohorts import newcomer_ids, non_buyer_candidates
 from cohortcast.operators.offers import offer_table
+from cohortcast.operators.windows import recent_window
 from cohortcast.plans.rounds import recipients_from
 from cohortcast.sinks.ledger import Ledger
 from cohortcast.sources.registry import RegistryStore
@@ -49,24 +50,26 @@ def backfill_round1(
     recipients against the registry as it stands, and its rows are committed to
     the results ledger under the day's key. Days already committed are skipped,
     so a stopped replay resumes at the first day not completed; a day stopped
-    halfway is redone, and its enrolment is idempotent. The buyer set does not
-    depend on the day and is checkpointed once for all days.
+    halfway is redone, and its enrolment is idempotent. The candidates of all
+    remaining days are computed and checkpointed once.
     """
     spark = tables.client_cards.sparkSession
     start, end = as_date(start), as_date(end)
     ledger = Ledger(spark, results_root)
     done = ledger.committed_keys()
     offers = offer_table(tables.offer_grid, ROUND1)
-    buyers = None
+    pool = None
     for day in days_between(start, end):
         key = f"round1-{day.isoformat()}"
         if key in done:
             continue
-        if buyers is None:
-            buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales).checkpoint(
-                eager=True
-            )
-        candidates = non_buyer_candidates(tables.client_cards, buyers, ROUND1, day).checkpoint(eager=True)
+        if pool is None:
+            # Candidates of every remaining day at once: the first day's window
+            # contains all later ones (no upper bound), and buyers and
+            # deduplication do not depend on the day. Checkpointed once.
+            buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+            pool = non_buyer_candidates(tables.client_cards, buyers, ROUND1, day).checkpoint(eager=True)
+        candidates = recent_window(pool, day, ROUND1.window_days[1])
         registry.enrol(newcomer_ids(candidates, day), label=f"enrol-{day.isoformat()}")
         recipients = recipients_from(candidates, registry.read(missing_ok=False), offers, ROUND1, day)
         batch = ledger.new_batch(key)

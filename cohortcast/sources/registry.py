@@ -75,9 +75,17 @@ class RegistryStore:
 
     @contextlib.contextmanager
     def lock(self):
-        """One writer at a time: an atomically created marker file."""
+        """One writer at a time: an atomically created marker file.
+
+        The marker is removed when the writer finishes, also on errors. If a
+        writer's driver dies outright the marker stays and later writers fail
+        with RegistryBusy; an operator removes it once no writer is running.
+        """
         if not create_marker(self.spark, self.lock_path):
-            raise RegistryBusy(f"registry {self.root} is locked by another writer ({self.lock_path})")
+            raise RegistryBusy(
+                f"registry {self.root} is locked by another writer; if none is running, "
+                f"remove {self.lock_path}"
+            )
         try:
             yield self
         finally:

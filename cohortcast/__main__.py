@@ -15,6 +15,7 @@ import pkgutil
 
 import cohortcast.jobs as jobs_pkg
 from cohortcast.session import local_session, tune
+from cohortcast.sources.tables import tables_size
 
 
 def available_jobs() -> dict:
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from pyspark.sql import SparkSession
 
-        spark = tune(SparkSession.builder.getOrCreate())
+        spark = SparkSession.builder.getOrCreate()
+        tune(spark, input_bytes=tables_size(spark, args.tables_dir))
     df = jobs[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

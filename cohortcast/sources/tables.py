@@ -61,3 +61,16 @@ class CampaignTables:
         return CampaignTables(
             self.client_cards, self.receipts, online_sales, self.push_registry, self.offer_grid
         )
+
+
+def tables_size(spark: SparkSession, tables_dir: str) -> int:
+    """Bytes of the input tables, from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in TABLE_SCHEMAS:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return int(total)

@@ -101,15 +101,18 @@ def run_day(
     round1_export: str,
     round2_export: str,
     as_of: dt.date | str,
+    buyers: DataFrame | None = None,
 ) -> DataFrame:
     """Both rounds in order (round 1 enrols first); every notification due, tagged by round.
 
     The buyer set, the costliest part (it reads all receipts), does not depend
-    on the round, so it is computed once and checkpointed for both.
+    on the round, so it is computed once and checkpointed for both. A buyer set
+    kept current by the streaming job (streaming.jobs.read_buyer_set) can be
+    passed instead, so a daily run does not rescan the receipt history.
     """
-    buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales).checkpoint(
-        eager=True
-    )
+    if buyers is None:
+        buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+    buyers = buyers.select("push_id").checkpoint(eager=True)
     r1 = run_round1(tables, registry, round1_export, as_of, buyers)
     r2 = run_round2(tables, registry, round2_export, as_of, buyers)
     return r1.recipients.select(F.lit(1).alias("round_no"), "*").unionByName(

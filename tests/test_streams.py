@@ -120,3 +120,23 @@ def test_withdrawals_leave_the_full_table_recipients(spark, landing, odd_dir, sc
     S.withdraw_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
     got = S.current_recipients(start.checkpoint(eager=True), spark, paths.output)
     assert rows(got) == rows(round1_recipients(t, "2024-06-01"))
+
+
+def test_day_run_with_streamed_buyer_set(spark, landing, odd_dir, scratch):
+    from cohortcast.plans.campaign import run_day
+    from cohortcast.plans.reports import day_recipients
+    from cohortcast.sources.registry import RegistryStore
+
+    parts, _ = landing
+    folder = f"{scratch}/incoming"
+    _feed(spark, parts, folder, N_FILES)
+    t = CampaignTables.load(spark, odd_dir)
+    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
+    paths = S.StreamPaths(f"{scratch}/ck_s", f"{scratch}/buyers")
+    S.maintain_buyer_set(sale_line_stream(spark, f"{folder}/*", 2), owners, paths)
+    reg = RegistryStore(spark, f"{scratch}/registry")
+    reg.seed_from(t.push_registry)
+    day = run_day(
+        t, reg, f"{scratch}/l1", f"{scratch}/l2", "2024-06-01", buyers=S.read_buyer_set(spark, paths.output)
+    )
+    assert rows(day) == rows(day_recipients(t, "2024-06-01"))

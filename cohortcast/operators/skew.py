@@ -3,10 +3,11 @@
 A single loyalty card scanned at the tills can carry a large share of all
 receipts. A plain shuffle join sends every row of that card to one task. Here the
 hot keys are found first (a bounded set, so broadcasting it is safe), rows of hot
-keys on the large side are spread over `salts` buckets by a hash of the row, and
-the matching rows of the other side are replicated once per bucket. Cold keys
-keep their single bucket and join exactly as before. The result is the same
-multiset of rows as the plain join; only the task layout changes.
+keys on the large side are spread over buckets by a hash of the row (more
+buckets for hotter keys), and the matching rows of the other side are
+replicated once per bucket. Cold keys keep their single bucket and join exactly
+as before. The result is the same multiset of rows as the plain join; only the
+task layout changes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 _HOT = "_hot"
 _BIG = "_big_row"
+_SALTS = "_salts"
 
 
 def hot_keys(
@@ -25,19 +27,28 @@ def hot_keys(
     hot_share: float = 0.01,
     sample_fraction: float | None = 0.05,
     seed: int = 17,
+    partitions: int | None = None,
+    max_salts: int = 4096,
 ) -> DataFrame:
-    """Keys of `df` holding at least `hot_share` of its rows; NULL keys excluded.
+    """Keys of `df` holding at least `hot_share` of its rows, with a salt count each.
 
-    At most 1 / hot_share keys can pass, which bounds the broadcast of the result.
+    NULL keys are excluded. At most 1 / hot_share keys can pass, which bounds the
+    broadcast of the result. `_salts` spreads a key over about share x partitions
+    buckets (at least 2), so each bucket carries about one partition's worth of
+    rows; the sum over all hot keys stays below `partitions`.
     Detection may look at a sample to save a full aggregation pass; it only steers
     the task layout, so a missed or spurious key never changes a join's result.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe = df.select(key)
     if sample_fraction is not None and sample_fraction < 1.0:
         probe = probe.sample(fraction=sample_fraction, seed=seed)
     total = probe.select(F.count(F.lit(1))).scalar()
     counts = probe.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.where(F.col("count") >= total * F.lit(hot_share)).select(key)
+    share = F.col("count") / total
+    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(share * F.lit(partitions)))).cast("int")
+    return counts.where(F.col("count") >= total * F.lit(hot_share)).select(key, salts.alias(_SALTS))
 
 
 def skew_join(
@@ -45,10 +56,9 @@ def skew_join(
     small: DataFrame,
     key: str,
     keep_unmatched_small: bool = False,
-    salts: int = 32,
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `big` and `small` on `key`, spreading `big`'s hot keys over `salts` tasks.
+    """Join `big` and `small` on `key`, spreading each of `big`'s hot keys over several tasks.
 
     keep_unmatched_small=False gives the inner join; True keeps every `small` row
     without a partner once, with NULLs for `big`'s columns (a left join from
@@ -61,7 +71,7 @@ def skew_join(
         raise ValueError("hot keys must come from `big` when unmatched rows are kept")
     # By default hot keys are drawn from `big` itself, so every hot key has `big` rows.
     hot = hot_keys(big if hot_from is None else hot_from, key)
-    flags = F.broadcast(hot.select(key, F.lit(True).alias(_HOT)))
+    flags = F.broadcast(hot.select(key, F.lit(True).alias(_HOT), _SALTS))
 
     big_cols = list(big.columns)
     big_tagged = (
@@ -69,20 +79,18 @@ def skew_join(
         .withColumn(
             _SALT,
             F.when(
-                F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(salts))
-            ).otherwise(F.lit(0)),
+                F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col(_SALTS))
+            ).otherwise(F.lit(0)).cast("int"),
         )
         .withColumn(_BIG, F.lit(True))
-        .drop(_HOT)
+        .drop(_HOT, _SALTS)
     )
     small_tagged = small.join(flags, key, "left").withColumn(
         _SALT,
         F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
+            F.when(F.col(_HOT), F.sequence(F.lit(0), F.col(_SALTS) - 1)).otherwise(F.array(F.lit(0)))
         ),
-    )
+    ).drop(_SALTS)
     if not keep_unmatched_small:
         return big_tagged.join(small_tagged, [key, _SALT], "inner").drop(_SALT, _HOT, _BIG)
     joined = big_tagged.join(small_tagged, [key, _SALT], "right")

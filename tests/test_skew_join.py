@@ -21,7 +21,10 @@ def _small(spark):
 
 
 def test_hot_keys_found(spark):
-    assert [r.k for r in hot_keys(_big(spark), "k", hot_share=0.2, sample_fraction=None).collect()] == [1]
+    found = hot_keys(_big(spark), "k", hot_share=0.2, sample_fraction=None, partitions=64).collect()
+    assert [r.k for r in found] == [1]
+    # Key 1 holds a third of the rows: about a third of 64 buckets.
+    assert found[0]["_salts"] == 22
 
 
 def test_inner_matches_plain_join(spark):

@@ -159,7 +159,7 @@ def test_same_run_snapshot_replacement_removes_old_lists(spark, scratch):
 def test_registry_csv_import(spark, scratch):
     from cohortcast.sources.registry import read_registry_csv
 
-    path = f"{scratch}/pipl.csv"
+    path = f"{scratch}/registry.csv"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("push_id\n13\n-7\n13\n")
     assert sorted(r.push_id for r in read_registry_csv(spark, path).collect()) == [-7, 13, 13]

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.config import DEFAULT_AS_OF
 from cohortcast.jobs._sql import midnight
-from cohortcast.operators.quality import client_table_issues, dedup_sale_lines, receipt_table_issues
+from cohortcast.operators.quality import (
+    client_table_issues,
+    dedup_sale_lines,
+    receipt_table_issues,
+    sale_line_issues,
+)
 from cohortcast.sinks.exports import write_quarantine
 from cohortcast.sinks.fs import new_workspace
 from cohortcast.sinks.ledger import Ledger
@@ -67,3 +72,24 @@ def online_sales_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ONLINE_SALES_DEDUP_SQL = "SELECT DISTINCT * FROM online_sales"
+
+
+def sale_line_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues of the online sale-line feed: sku spelling, repeated deliveries, late arrivals."""
+    return sale_line_issues(read_table(spark, tables_dir, "online_sales"))
+
+
+SALE_LINE_QUALITY_SQL = """
+WITH r AS (
+  SELECT s.*, count(*) OVER (PARTITION BY id_check, line_no) AS copies FROM online_sales s
+),
+flags AS (
+  SELECT id_check, 'null_sku' AS reason FROM r WHERE sku IS NULL
+  UNION ALL SELECT id_check, 'lower_case_sku' FROM r WHERE sku <> upper(sku)
+  UNION ALL SELECT id_check, 'padded_sku' FROM r WHERE sku <> trim(sku)
+  UNION ALL SELECT id_check, 'repeated_line' FROM r WHERE copies > 1
+  UNION ALL SELECT id_check, 'late_line' FROM r
+    WHERE epoch_us(loaded_at) - epoch_us(sale_time) > 86400000000
+)
+SELECT reason, count(*) AS lines, count(DISTINCT id_check) AS receipts FROM flags GROUP BY reason
+"""

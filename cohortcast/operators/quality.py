@@ -73,3 +73,40 @@ def receipt_table_issues(receipts: DataFrame, client_cards: DataFrame, as_of: dt
 def dedup_sale_lines(online_sales: DataFrame) -> DataFrame:
     """One row per (id_check, line_no); copies are identical, so any one is kept."""
     return online_sales.dropDuplicates(["id_check", "line_no"])
+
+
+def sale_line_issues(online_sales: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Issues of the online sale-line feed, one row per issue found.
+
+    null_sku, lower_case_sku (text differs from its upper case), padded_sku
+    (leading or trailing spaces), repeated_line (a receipt line delivered more
+    than once; every copy counts) and late_line (loaded more than
+    `late_after_hours` after the sale). lines = affected rows, receipts = their
+    distinct id_check. Repeats are counted from one aggregate per line key, so
+    a line delivered very many times collapses map-side instead of being
+    joined back to its rows.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("sale_time"), F.col("loaded_at"))
+    reasons = _reasons(
+        ("null_sku", F.col("sku").isNull()),
+        ("lower_case_sku", F.col("sku") != F.upper("sku")),
+        ("padded_sku", F.col("sku") != F.trim("sku")),
+        ("late_line", delay > F.lit(late_after_hours * 3600 * 1_000_000)),
+    )
+    per_row = (
+        online_sales.select("id_check", F.explode(reasons).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id_check").alias("receipts"))
+    )
+    repeated = (
+        online_sales.groupBy("id_check", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .agg(
+            F.sum("_copies").alias("lines"),
+            F.count_distinct("id_check").alias("receipts"),
+        )
+        .where(F.col("lines").isNotNull())
+        .select(F.lit("repeated_line").alias("reason"), "lines", "receipts")
+    )
+    return per_row.unionByName(repeated)

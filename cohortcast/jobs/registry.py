@@ -165,3 +165,19 @@ FROM (SELECT DISTINCT push_id, CAST(createdate AS DATE) AS reg_date FROM client_
         AND push_id NOT IN (SELECT push_id FROM buyers))
 GROUP BY reg_date
 """
+
+
+def registry_enrolment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After today's enrolment run, the day each registry id was enrolled (NULL if before the store)."""
+    ws = open_workspace(spark, tables_dir, "registry-history")
+    enrol_newcomers(ws.tables, ws.registry, AS_OF)
+    return ws.registry.enrolment_days()
+
+
+REGISTRY_ENROLMENT_HISTORY_SQL = with_ctes(BUYERS, RECENT, _NEWCOMERS) + f"""
+SELECT push_id, CAST(NULL AS DATE) AS enrolled_on FROM push_registry WHERE push_id IS NOT NULL
+GROUP BY push_id
+UNION ALL
+SELECT DISTINCT push_id, DATE '{AS_OF}' FROM newcomers
+WHERE push_id NOT IN (SELECT push_id FROM push_registry WHERE push_id IS NOT NULL)
+"""

@@ -67,6 +67,25 @@ class RegistryStore:
             .select(F.col("push_id").cast("long").alias("push_id"))
         )
 
+    def enrolment_days(self) -> DataFrame:
+        """Per enrolled id, the first day an enrolment run added it.
+
+        Enrolment batches are labelled `enrol-<run day>-...`; ids that only
+        arrived with a copied registry have no known day (NULL).
+        """
+        if not self.exists():
+            return self.spark.createDataFrame([], "push_id bigint, enrolled_on date")
+        stored = (
+            self.spark.read.schema(_STORED).option("basePath", self.root).parquet(self.root)
+        )
+        day = F.regexp_extract("batch", r"^enrol-(\d{4}-\d{2}-\d{2})-", 1)
+        return (
+            stored.where(F.col("push_id").isNotNull())
+            .select("push_id", F.when(day != "", F.to_date(day)).alias("_day"))
+            .groupBy("push_id")
+            .agg(F.min("_day").alias("enrolled_on"))
+        )
+
     def read_batch(self, batch: str) -> DataFrame:
         path = f"{self.root}/batch={batch}"
         if not path_exists(self.spark, path):

@@ -189,3 +189,16 @@ def test_command_line_lists_jobs(capsys):
     main(["--list"])
     out = capsys.readouterr().out
     assert "round1_recipients" in out and "offer_sheet_load" in out
+
+
+def test_enrolment_days_over_two_runs(spark, campaign, scratch):
+    from cohortcast.plans.campaign import enrol_newcomers
+
+    reg = RegistryStore(spark, f"{scratch}/registry")
+    reg.seed_from(campaign.push_registry)
+    enrol_newcomers(campaign, reg, dt.date(2024, 5, 31))
+    enrol_newcomers(campaign, reg, AS_OF)
+    enrol_newcomers(campaign, reg, AS_OF)
+    got = {r.push_id: r.enrolled_on for r in reg.enrolment_days().collect()}
+    # 14 registered 05-30 (enrolled by the 05-31 run), 11 on 05-31; 30 is a buyer.
+    assert got == {13: None, 21: None, 14: dt.date(2024, 5, 31), 11: AS_OF}

@@ -1,18 +1,18 @@
 """Finds windows of a fixed length that also stand earlier in a corpus, by doubling.
 
-Windows are compared at half their length first, and only where that half is
-repeated at full length:
+Windows are compared at a part of their length first, and only where that part
+is repeated at full length:
 
-1. Every window is represented by the half-length window inside it whose name
-   is smallest (its anchor). Equal windows choose equal anchors, so the texts
-   need to send only their anchors, each with a name for the block of windows
-   that it represents.
+1. Every window is represented by the shorter window inside it whose name is
+   smallest (its anchor). Equal windows choose equal anchors, so the texts need
+   to send only their anchors, each with a name for the block of windows that
+   it represents.
 2. Spark sorts the anchors by name. An anchor that occurs once is dropped with
    its windows. Of equal blocks, all but the earliest are repeats as a whole.
    Blocks that share an anchor but differ are kept for the next step.
-3. The kept blocks are extended to full-length windows, named by the pair of
-   names of their halves; Spark sorts these pairs, and all but the earliest
-   of each are repeats.
+3. The kept blocks are extended to full-length windows, named by pairs of
+   shorter windows' names; Spark sorts these pairs, and all but the earliest of
+   each are repeats.
 
 Each batch of texts settles its own copies before it sends anything, so a group
 of copies or a passage that very many texts hold reaches a task as a few rows
@@ -26,10 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.names import U, byte_symbols, mix, slices, text_bytes, window_names, word_symbols
+from cohortcast.llm.names import U, byte_symbols, mix, slices, text_bytes, window_names, word_bounds, word_symbols
 
 PIECE = 1 << 18
 #: An anchor that stands before this many different blocks in one batch sends them on without comparing them.
@@ -43,20 +44,27 @@ COMPARE, REPEAT, EXTEND, SEVERAL = 0, 1, 2, 3
 class Rule:
     """What counts as a repeat: `length` symbols that also start earlier in the corpus.
 
-    unit: "byte" or "word". within: whether an earlier start in the same
+    unit: "byte" or "word". anchor: length of the windows compared first, at
+    most half of `length`. within: whether an earlier start in the same
     document counts, or only one in a document with a smaller id.
     """
 
     unit: str
     length: int
+    anchor: int
     within: bool
 
     def symbols(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         return word_symbols(data, offsets) if self.unit == "word" else (data, offsets)
 
-    def hashed(self, x: np.ndarray) -> np.ndarray:
-        return byte_symbols(x) if self.unit == "byte" else x
+    def names(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """(names of anchor length, names of the longest length reached by doubling below `length`, that length)."""
+        r = h = window_names(byte_symbols(x) if self.unit == "byte" else x, self.anchor)
+        size = self.anchor
+        while size * 2 < self.length:
+            r, size = mix(r[: max(0, len(r) - size)], r[size:]), size * 2
+        return h, r, size
 
 
 def pack(at: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -72,23 +80,26 @@ def _smallest(v: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(v[:n], v[width - size : width - size + n])
 
 
+def _anchor_places(h: np.ndarray, rule: Rule) -> np.ndarray:
+    """Where each window's anchor starts: at the leftmost of the smallest names in it."""
+    low = U((1 << 24) - 1)
+    ranked = (h & ~low) | np.arange(len(h), dtype=U)
+    return (_smallest(ranked, rule.length - rule.anchor + 1) & low).astype(np.int64)
+
+
 def _blocks(x: np.ndarray, ends: np.ndarray, rule: Rule):
     """Blocks of a piece: anchor name, block name, first window, number of windows."""
-    half, total = rule.length // 2, rule.length
-    h = window_names(x, half)
-    n = len(x) - total + 1
-    low = U((1 << 24) - 1)
-    anchor = _smallest((h & ~low) | np.arange(len(h), dtype=U), total - half + 1)[:n] & low
-    p = np.flatnonzero(np.arange(total, total + n) <= ends[:n])
+    total = rule.length
+    p = np.flatnonzero(np.arange(total, len(x) + 1) <= ends[: len(x) - total + 1])
     if not len(p):
         return None
-    a = anchor[p]
+    h, r, size = rule.names(x)
+    a = _anchor_places(h, rule)[p]
     cut = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
     count = np.diff(np.r_[cut, len(p)])
-    lo, a = p[cut], a[cut].astype(np.int64)
-    hi = lo + count - 1
-    rest = total - half
-    whole = mix(mix(h[lo], h[lo + rest]), mix(h[hi], h[hi + rest]))
+    lo, a = p[cut], a[cut]
+    hi, rest = lo + count - 1, total - size
+    whole = mix(mix(r[lo], r[lo + rest]), mix(r[hi], r[hi + rest]))
     return h[a], mix(whole, (a - lo).astype(U) * U(1 << 20) + count.astype(U)), lo, count
 
 
@@ -123,31 +134,66 @@ def _rows(k, c, doc, span, state) -> pa.RecordBatch:
     )
 
 
+def _dealt(rows: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """Rows that go to the same of `parts` shares under one key, compressed byte by byte column.
+
+    Only the upper bytes of the names travel: 48 bits to meet, 104 to be equal.
+    """
+    k, c, doc, span, state = (v.to_numpy() for v in rows.columns)
+    k, c = k & ~0xFFFF, c & ~0xFF
+    share = (k.view(U) >> U(16)) % U(parts)
+    order = np.lexsort((span, doc, share))
+    columns = [v[order] for v in (k, c, doc, span, state.astype(np.int64))]
+    share = share[order]
+    cuts = np.flatnonzero(np.r_[True, share[1:] != share[:-1], True]) if len(share) else np.zeros(1, int)
+    pack_up = zstandard.ZstdCompressor(level=1).compress
+    held = []
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        own = [v[i:j] for v in columns]
+        own[2] = np.diff(own[2], prepend=0)
+        held.append(pack_up(b"".join(v.view(np.uint8).reshape(-1, 8).T.tobytes() for v in own)))
+    return pa.RecordBatch.from_arrays([pa.array(share[cuts[:-1]].astype(np.int64)), pa.array(held, pa.binary())], ["share", "held"])
+
+
+def _undealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for held in batch.column(1):
+            planes = np.frombuffer(unpack(held.as_py()), np.uint8).reshape(5, 8, -1)
+            k, c, doc, span, state = (np.ascontiguousarray(v.T).view(np.int64).ravel() for v in planes)
+            yield _rows(k, c, np.cumsum(doc), span, state)
+
+
 def _known(doc, span) -> pa.RecordBatch:
     """Known repeats travel under names of their own, spread evenly."""
     doc, span = _merged(doc, span)
     return _rows(mix(doc.astype(U), span.astype(U)), np.zeros(len(doc), U), doc, span, REPEAT)
 
 
-def _anchors(rule: Rule) -> Callable:
+def _anchors(rule: Rule, parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in found(batches):
+            if rows.num_rows:
+                yield _dealt(rows, parts)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             x, offsets = rule.symbols(batch.column(1))
-            parts = []
+            blocks = []
             for i, j, start, stop in slices(offsets, PIECE, rule.length - 1):
                 if stop - start < rule.length:
                     continue
                 bounds = np.clip(offsets[i : j + 1], start, stop) - start
                 owner = np.repeat(np.arange(i, j), np.diff(bounds))
-                found = _blocks(rule.hashed(x[start:stop]), bounds[1:][owner - i], rule)
+                found = _blocks(x[start:stop], bounds[1:][owner - i], rule)
                 if found:
                     k, c, lo, count = found
                     d = owner[lo]
-                    parts.append((k, c, ids[d], pack(lo + start - offsets[d], count)))
-            if not parts:
+                    blocks.append((k, c, ids[d], pack(lo + start - offsets[d], count)))
+            if not blocks:
                 continue
-            k, c, doc, span = (np.concatenate(v) for v in zip(*parts))
+            k, c, doc, span = (np.concatenate(v) for v in zip(*blocks))
             order, first, repeat = _settle(k, c, doc, span, rule)
             k, c, doc, span = k[order], c[order], doc[order], span[order]
             yield _known(doc[repeat], span[repeat])
@@ -222,44 +268,89 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - begin, counts) + np.arange(int(counts.sum()))
 
 
-def _windows(rule: Rule) -> Callable:
-    """Extends the blocks that are left to windows of full length."""
+def _left_blocks(rule: Rule) -> Callable:
+    """Blocks to extend, each with the text of its windows, after this batch's own copies are settled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half, total = rule.length // 2, rule.length
+        total = rule.length
         for batch in batches:
-            if batch.column(2).null_count == len(batch):
-                continue
             batch = batch.filter(batch.column(2).is_valid())
+            if not batch.num_rows:
+                continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             lists = batch.column(2)
             spans, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
             owner = np.repeat(np.arange(len(ids)), sizes)
             known = spans >= 0
-            yield _known(ids[owner[known]], spans[known])
+            doc, span = _merged(ids[owner[known]], spans[known])
+            yield _texts(mix(doc.astype(U), span.astype(U)), doc, span, [None] * len(doc))
             spans, owner = ~spans[~known], owner[~known]
             x, offsets = rule.symbols(batch.column(1))
-            # windows to compare, in the whole batch; rows that share an id may be shorter than a span says
-            p = spread((spans >> 32) + offsets[owner], spans & 0xFFFFFFFF)
-            owner = np.repeat(owner, spans & 0xFFFFFFFF)
-            fits = p + total <= offsets[owner + 1]
-            p, owner = p[fits], owner[fits]
+            # rows that share an id may be shorter than a span says
+            counts = np.minimum(spans & 0xFFFFFFFF, np.diff(offsets)[owner] - total + 1 - (spans >> 32))
+            owner, spans, counts = (v[counts > 0] for v in (owner, spans, counts))
+            p = (spans >> 32) + offsets[owner]
             order = np.argsort(p, kind="stable")
-            p, owner = p[order], owner[order]
-            parts = []
+            p, owner, counts = p[order], owner[order], counts[order]
+            names = []
             for s in range(0, int(offsets[-1]), PIECE):
                 i, j = np.searchsorted(p, (s, s + PIECE))
                 if j > i:
-                    h = window_names(rule.hashed(x[s : s + PIECE + total - 1]), half)
-                    parts.append((h[p[i:j] - s], h[p[i:j] - s + total - half]))
-            if not parts:
+                    h, r, size = rule.names(x[s : s + PIECE + 2 * total])
+                    w = spread(p[i:j] - s, counts[i:j])
+                    k = h[_anchor_places(h, rule)[p[i:j] - s]]
+                    names.append((np.repeat(k, counts[i:j]), r[w], r[w + total - size], w + s))
+            if not names:
                 continue
-            a, b = (np.concatenate(v) for v in zip(*parts))
-            doc, span = ids[owner], pack(p - offsets[owner], np.ones(len(p), np.int64))
+            k, a, b, w = (np.concatenate(v) for v in zip(*names))
+            owner = np.repeat(owner, counts)
+            doc, span = ids[owner], pack(w - offsets[owner], np.ones(len(w), np.int64))
             order, _, repeat = _settle(a, b, doc, span, rule)
-            a, b, doc, span = a[order], b[order], doc[order], span[order]
-            yield _known(doc[repeat], span[repeat])
-            yield _rows(a[~repeat], b[~repeat], doc[~repeat], span[~repeat], COMPARE)
+            d, n = _merged(doc[order][repeat], span[order][repeat])
+            yield _texts(mix(d.astype(U), n.astype(U)), d, n, [None] * len(d))
+            left = np.sort(order[~repeat])
+            if not len(left):
+                continue
+            k, w, owner = k[left], w[left], owner[left]
+            new = np.flatnonzero(np.r_[True, (k[1:] != k[:-1]) | (w[1:] != w[:-1] + 1) | (owner[1:] != owner[:-1])])
+            count = np.diff(np.r_[new, len(w)])
+            first, last = w[new], w[new] + count + total - 2
+            data, places = text_bytes(batch.column(1))
+            if rule.unit == "word":
+                starts, stops, _ = word_bounds(data, places)
+                first, last = starts[first], stops[last] - 1
+            held = [data[i:j].tobytes() for i, j in zip(first.tolist(), (last + 1).tolist())]
+            yield _texts(k[new], ids[owner[new]], pack(w[new] - offsets[owner[new]], count), held)
+
+    return run
+
+
+def _texts(k, doc, span, held) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.ascontiguousarray(k).view(np.int64)), pa.array(doc), pa.array(span), pa.array(held, pa.binary())],
+        ["k", "doc", "span", "held"],
+    )
+
+
+def _windows(rule: Rule) -> Callable:
+    """Extends blocks to their windows of full length, named by pairs of shorter windows' names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 4096):
+                batch = whole.slice(at, 4096)
+                known = batch.filter(batch.column(3).is_null())
+                yield _rows(*(known.column(i).to_numpy() for i in (0, 0, 1, 2)), REPEAT)
+                batch = batch.filter(batch.column(3).is_valid())
+                if not batch.num_rows:
+                    continue
+                doc, span = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+                x, offsets = rule.symbols(batch.column(3))
+                count = span & 0xFFFFFFFF
+                w = spread(offsets[:-1], count)
+                _, r, size = rule.names(x)
+                place = spread(span >> 32, count)
+                yield _rows(r[w], r[w + rule.length - size], np.repeat(doc, count), pack(place, np.ones(len(w), np.int64)), COMPARE)
 
     return run
 
@@ -274,16 +365,17 @@ def repeated_windows(texts: DataFrame, rule: Rule) -> DataFrame:
     key, text = texts.columns
     found = "doc long, span long, state int"
 
-    def sorted_by_name(rows: DataFrame) -> DataFrame:
-        return rows.repartition("k").sortWithinPartitions("k", "c", "doc", "span")
-
-    anchors = texts.where(F.col(key).isNotNull()).mapInArrow(_anchors(rule), ROW)
-    blocks = sorted_by_name(anchors).mapInArrow(_compare(rule, True), found)
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
+    by_name = ("k", "c", "doc", "span")
+    anchors = texts.where(F.col(key).isNotNull()).mapInArrow(_anchors(rule, parts), "share long, held binary")
+    met = anchors.repartition("share").mapInArrow(_undealt, ROW).sortWithinPartitions(*by_name)
+    blocks = met.mapInArrow(_compare(rule, True), found)
     # blocks to extend are marked by the complement, which is negative
     marked = F.when(F.col("state") == EXTEND, F.bitwise_not("span")).otherwise(F.col("span"))
     lists = blocks.groupBy("doc").agg(F.collect_list(marked).alias("spans"))
     held = texts.join(lists, texts[key] == lists["doc"], "left").select(key, text, "spans")
-    windows = sorted_by_name(held.mapInArrow(_windows(rule), ROW)).mapInArrow(_compare(rule, False), found)
+    left = held.mapInArrow(_left_blocks(rule), "k long, doc long, span long, held binary").repartition("k")
+    windows = left.mapInArrow(_windows(rule), ROW).sortWithinPartitions(*by_name).mapInArrow(_compare(rule, False), found)
     return windows.groupBy("doc").agg(F.collect_list("span").alias("spans"))
 
 

@@ -30,7 +30,7 @@ def drop_repeated_passages(
     A row with a null id is kept as it is. Rows that share an id count as one
     document's copies: each loses what is repeated in either.
     """
-    rule = Rule("word", words, within=True)
+    rule = Rule("word", words, anchor=words // 2, within=True)
 
     @F.arrow_udf("kept string, n_words long, n_removed long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

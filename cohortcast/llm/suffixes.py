@@ -1,8 +1,8 @@
 """Removes byte strings that documents with smaller ids also hold, by prefix doubling.
 
-Positions are ranked by the name of the bytes that start there, first over half
-the threshold and then, where that is not unique, by the pair of ranks half the
-threshold apart (see `repeats`).
+Positions are ranked by the bytes that start there, first over two fifths of the
+threshold. Where that rank is not unique, positions are ranked anew by pairs of
+ranks at growing offsets, up to the threshold (see `repeats`).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def drop_shared_strings(
     Null and empty texts have no bytes and keep none. A row with a null id is
     kept as it is. Rows that share an id count as one document's copies.
     """
-    rule = Rule("byte", length, within=False)
+    rule = Rule("byte", length, anchor=length * 2 // 5, within=False)
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -7,17 +7,30 @@ two runs or versions can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.llm.grades import grade_documents
+from cohortcast.llm.packing import pack_documents
+from cohortcast.llm.pieces import encode_and_decode
+from cohortcast.llm.rules import apply_quality_rules
+from cohortcast.llm.sharding import shard_by_size
 from cohortcast.llm.substrings import drop_repeated_passages
 from cohortcast.llm.suffixes import drop_shared_strings
+from cohortcast.llm.toxicity import score_toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select(*(columns or ("doc_id", "text")))
 
 
+def vocabulary_file(name: str) -> str:
+    """A file in the folder of public vocabularies that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document before and after passages of 20 words seen earlier are cut."""
     out = drop_repeated_passages(documents(spark, tables_dir), words=20)
@@ -30,3 +43,48 @@ def shared_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = drop_shared_strings(documents(spark, tables_dir), length=50)
     cut = ("strings.n_bytes", "strings.n_removed", "strings.n_spans")
     return out.select("doc_id", *cut, F.sha2("strings.kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces packed into sequences of 1024 tokens."""
+    return pack_documents(documents(spark, tables_dir), vocabulary_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and digest of the text decoded from them."""
+    out = encode_and_decode(documents(spark, tables_dir), vocabulary_file("piece_bpe_32k.model"))
+    ids = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def size_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents dealt into 24 shards of near equal size in bytes; copies of a text stay together."""
+    out = shard_by_size(documents(spark, tables_dir), shards=24)
+    law = F.lit("bytes").alias("law")
+    return out.select("doc_id", "size", "text_crc32", law, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/labels.parquet")
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grade of each document, the chance of the best grade, and whether it is kept."""
+    out = grade_documents(documents(spark, tables_dir), labels(spark, tables_dir))
+    best = F.coalesce(F.try_element_at("grade.above", F.lit(-1)), F.lit(1.0))
+    return out.select("doc_id", F.col("grade.expected").alias("expected_grade"), best.alias("p_best"), (best >= 0.5).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the ids is never learned from, so that its labels can test the score."""
+    def fifth(doc_id: str):
+        return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+
+    out = score_toxicity(documents(spark, tables_dir), labels(spark, tables_dir), train=fifth("_id") != 0)
+    return out.select("doc_id", (fifth("doc_id") == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and the verdict of the base and learned quality rules."""
+    out = apply_quality_rules(documents(spark, tables_dir), labels(spark, tables_dir))
+    return out.select("doc_id", "rules.*")

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.llm.embeddings import link_vectors
 from cohortcast.llm.grades import grade_documents
+from cohortcast.llm.near_duplicates import near_duplicate_groups
 from cohortcast.llm.packing import pack_documents
 from cohortcast.llm.pieces import encode_and_decode
 from cohortcast.llm.rules import apply_quality_rules
@@ -88,3 +90,15 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and the verdict of the base and learned quality rules."""
     out = apply_quality_rules(documents(spark, tables_dir), labels(spark, tables_dir))
     return out.select("doc_id", "rules.*")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document is in; the least id of a group is kept."""
+    out = near_duplicate_groups(documents(spark, tables_dir))
+    return out.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicates of each embedding at cosine 0.95, and the group that they lead to."""
+    out = link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
+    return out.select(F.col("vec").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("vec") == F.col("component")).alias("kept"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 class KnownWords:
     """Encoded forms of words. New ones are encoded many at a time; of the last `limit` words those in use stay known."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes | None]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes | None]], limit: int = 150_000):
         self.encode, self.limit = encode, limit
         self.now: dict[str, bytes | None] = {}
         self.before: dict[str, bytes | None] = {}

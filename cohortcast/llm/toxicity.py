@@ -58,7 +58,7 @@ class Classes(dict):
         before, after = token[: len(token) - len(token.lstrip(_EDGE))], token[len(token.rstrip(_EDGE)) :]
         quote = "q" * any(c in "\"“”„«»" for c in before), "q" * any(c in "\"“”„«»" for c in after)
         found = quote[0] + kind + quote[1] + "/" * any(c in ".!?" for c in after)
-        if len(self) > 300_000:
+        if len(self) > 150_000:
             self.clear()
         self[token] = found
         return found

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,11 +89,11 @@ FROM client_cards k JOIN bc ON k.push_id = bc.push_id
 """
 
 
-def recipient_buyer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recipient_buyer_audit_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round recipients who are buyers; empty when the recipient list is right."""
     t = CampaignTables.load(spark, tables_dir)
     checks = B.buyer_checks(t.client_cards, t.receipts, t.online_sales)
-    return B.buyer_overlap_audit(round1_recipients(t, AS_OF), checks)
+    return B.buyer_overlap_audit(round1_recipients(t, as_of), checks)
 
 
 RECIPIENT_BUYER_AUDIT_SQL = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1, BUYER_CHECKS) + """

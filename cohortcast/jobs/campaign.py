@@ -41,23 +41,23 @@ _R1 = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1)
 _R2 = with_ctes(BUYERS, AGED, SECOND_COHORT, OFFERS2, ROUND2)
 
 
-def stage_audience_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_audience_export_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Writes first-round recipients as one id list per stage and audience; returns them read back."""
-    ws = open_workspace(spark, tables_dir, "stage-export", seed_registry=False)
+    ws = open_workspace(spark, tables_dir, "stage-export", state_dir, seed_registry=False)
     ledger = stage_list_ledger(spark, ws.path("round1_lists"))
-    recipients = round1_recipients(ws.tables, AS_OF)
-    batch = publish_stage_lists(recipients, ledger, key=f"round1-{AS_OF}")
+    recipients = round1_recipients(ws.tables, as_of)
+    batch = publish_stage_lists(recipients, ledger, key=f"round1-{as_of}")
     return read_stage_lists(ledger, batch)
 
 
 STAGE_AUDIENCE_EXPORT_SQL = _R1 + "SELECT stage_day, audience, push_id FROM round1"
 
 
-def export_snapshot_overwrite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_snapshot_overwrite_job(spark: SparkSession, tables_dir: str, first_day: dt.date | str = FIRST_DAY, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Publishes yesterday's lists, then today's, and returns what is current afterwards."""
-    ws = open_workspace(spark, tables_dir, "snapshot", seed_registry=False)
+    ws = open_workspace(spark, tables_dir, "snapshot", state_dir, seed_registry=False)
     ledger = stage_list_ledger(spark, ws.path("round1_lists"))
-    for day in (FIRST_DAY, AS_OF):
+    for day in (first_day, as_of):
         publish_stage_lists(round1_recipients(ws.tables, day), ledger, key=f"round1-{day}")
     return read_stage_lists(ledger)
 
@@ -65,11 +65,11 @@ def export_snapshot_overwrite_job(spark: SparkSession, tables_dir: str) -> DataF
 EXPORT_SNAPSHOT_OVERWRITE_SQL = STAGE_AUDIENCE_EXPORT_SQL
 
 
-def round2_audience_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round2_audience_export_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Writes second-round recipients' full rows, one output per audience; returns them read back."""
-    ws = open_workspace(spark, tables_dir, "round2-export", seed_registry=False)
+    ws = open_workspace(spark, tables_dir, "round2-export", state_dir, seed_registry=False)
     ledger = audience_rows_ledger(spark, ws.path("round2_rows"))
-    batch = publish_audience_rows(round2_recipients(ws.tables, AS_OF), ledger, key=f"round2-{AS_OF}")
+    batch = publish_audience_rows(round2_recipients(ws.tables, as_of), ledger, key=f"round2-{as_of}")
     return read_audience_rows(ledger, batch).select(
         "push_id", "createdate", "age_days", "audience", "stage_day", "offer"
     )
@@ -78,28 +78,28 @@ def round2_audience_export_job(spark: SparkSession, tables_dir: str) -> DataFram
 ROUND2_AUDIENCE_EXPORT_SQL = _R2 + "SELECT * FROM round2"
 
 
-def round1_campaign_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round1_campaign_run_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """The daily first-round job: enrol, pick recipients, publish the lists."""
-    ws = open_workspace(spark, tables_dir, "round1-run")
-    return run_round1(ws.tables, ws.registry, ws.path("round1_lists"), AS_OF).recipients
+    ws = open_workspace(spark, tables_dir, "round1-run", state_dir)
+    return run_round1(ws.tables, ws.registry, ws.path("round1_lists"), as_of).recipients
 
 
 ROUND1_CAMPAIGN_RUN_SQL = _R1 + "SELECT * FROM round1"
 
 
-def round2_campaign_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round2_campaign_run_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """The second-round job: pick recipients against the registry, publish rows per audience."""
-    ws = open_workspace(spark, tables_dir, "round2-run")
-    return run_round2(ws.tables, ws.registry, ws.path("round2_rows"), AS_OF).recipients
+    ws = open_workspace(spark, tables_dir, "round2-run", state_dir)
+    return run_round2(ws.tables, ws.registry, ws.path("round2_rows"), as_of).recipients
 
 
 ROUND2_CAMPAIGN_RUN_SQL = _R2 + "SELECT * FROM round2"
 
 
-def campaign_day_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_day_run_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Both rounds for one day, first round enrolling; every notification due, by round."""
-    ws = open_workspace(spark, tables_dir, "day-run")
-    return run_day(ws.tables, ws.registry, ws.path("round1_lists"), ws.path("round2_rows"), AS_OF)
+    ws = open_workspace(spark, tables_dir, "day-run", state_dir)
+    return run_day(ws.tables, ws.registry, ws.path("round1_lists"), ws.path("round2_rows"), as_of)
 
 
 CAMPAIGN_DAY_RUN_SQL = with_ctes(
@@ -107,9 +107,9 @@ CAMPAIGN_DAY_RUN_SQL = with_ctes(
 ) + "SELECT 1 AS round_no, * FROM round1 UNION ALL SELECT 2, * FROM round2"
 
 
-def export_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_manifest_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round export groups with their sizes."""
-    recipients = round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
+    recipients = round1_recipients(CampaignTables.load(spark, tables_dir), as_of)
     return recipients.groupBy("stage_day", "audience").agg(
         F.count(F.lit(1)).alias("recipients"), F.count_distinct("push_id").alias("distinct_ids")
     )

@@ -16,10 +16,10 @@ REBUILD_START = dt.date(2023, 12, 20)
 REBUILD_END = dt.date(2024, 6, 1)
 
 
-def campaign_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_backfill_job(spark: SparkSession, tables_dir: str, start: dt.date | str = BACKFILL_START, end: dt.date | str = BACKFILL_END, state_dir: str | None = None) -> DataFrame:
     """Replays round 1 for 2024-05-25 .. 2024-06-01, carrying the registry day to day."""
-    ws = open_workspace(spark, tables_dir, "backfill")
-    return backfill_round1(ws.tables, ws.registry, ws.path("backfill_results"), BACKFILL_START, BACKFILL_END)
+    ws = open_workspace(spark, tables_dir, "backfill", state_dir)
+    return backfill_round1(ws.tables, ws.registry, ws.path("backfill_results"), start, end)
 
 
 _BACKFILL_DAYS = f"""
@@ -56,11 +56,11 @@ WHERE o.offer IS NOT NULL
 """
 
 
-def registry_rebuild_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_rebuild_from_history_job(spark: SparkSession, tables_dir: str, start: dt.date | str = REBUILD_START, end: dt.date | str = REBUILD_END, state_dir: str | None = None) -> DataFrame:
     """Rebuilds the registry from scratch over 2023-12-20 .. 2024-06-01 into a new table."""
-    ws = open_workspace(spark, tables_dir, "rebuild", seed_registry=False)
+    ws = open_workspace(spark, tables_dir, "rebuild", state_dir, seed_registry=False)
     path = write_rebuilt_registry(
-        rebuilt_registry(ws.tables, REBUILD_START, REBUILD_END), ws.path("rebuilt_registry")
+        rebuilt_registry(ws.tables, start, end), ws.path("rebuilt_registry")
     )
     return spark.read.parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def _grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offer_grid")
 
 
-def offer_sheet_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offer_sheet_load_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Both offer blocks as a validated long table keyed by round, audience and stage.
 
     The table is validated, written as the current offer snapshot, and returned
@@ -46,7 +48,7 @@ def offer_sheet_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     offers = O.load_offers(_grid(spark, tables_dir))
     ledger = Ledger(spark, f"{new_workspace(spark, 'offer-sheet')}/offers")
-    batch = publish_offer_table(offers, ledger, key=f"offers-{AS_OF}")
+    batch = publish_offer_table(offers, ledger, key=f"offers-{as_of}")
     return ledger.read_batch(batch, OFFERS_SCHEMA)
 
 
@@ -140,9 +142,9 @@ GROUP BY s.stage_day""")
 OFFER_GRID_VALIDATION_SQL = _validation_sql()
 
 
-def distinct_offers_assigned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_offers_assigned_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Distinct offers met by enrolled first-round candidates, blanks included, as a run summary."""
-    return first_round_lookup(CampaignTables.load(spark, tables_dir), AS_OF).select("offer").distinct()
+    return first_round_lookup(CampaignTables.load(spark, tables_dir), as_of).select("offer").distinct()
 
 
 _LOOKUP = f"""
@@ -157,9 +159,9 @@ DISTINCT_OFFERS_ASSIGNED_SQL = (
 )
 
 
-def stage_audience_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_audience_labels_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Display labels of each enrolled first-round candidate's stage and audience."""
-    lookup = first_round_lookup(CampaignTables.load(spark, tables_dir), AS_OF)
+    lookup = first_round_lookup(CampaignTables.load(spark, tables_dir), as_of)
     return lookup.select(
         "push_id",
         "createdate",
@@ -177,9 +179,9 @@ FROM lookup
 """
 
 
-def blank_offer_holds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blank_offer_holds_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Enrolled clients at a milestone who get nothing today because the offer cell is blank."""
-    lookup = first_round_lookup(CampaignTables.load(spark, tables_dir), AS_OF)
+    lookup = first_round_lookup(CampaignTables.load(spark, tables_dir), as_of)
     return (
         lookup.where(F.col("stage_day").isNotNull() & F.col("offer").isNull())
         .groupBy("stage_day", "audience")
@@ -193,10 +195,10 @@ WHERE stage_day IS NOT NULL AND offer IS NULL GROUP BY stage_day, audience
 """
 
 
-def round2_blank_offer_holds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round2_blank_offer_holds_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Enrolled second-round clients at a stage who get nothing today because the cell is blank."""
     t = CampaignTables.load(spark, tables_dir)
-    staged = staged_cohort(candidates_from_tables(t, ROUND2, AS_OF), t.push_registry, ROUND2, AS_OF)
+    staged = staged_cohort(candidates_from_tables(t, ROUND2, as_of), t.push_registry, ROUND2, as_of)
     looked = offer_lookup(staged.where(F.col("stage_day").isNotNull()), O.offer_table(t.offer_grid, ROUND2), 2)
     return (
         looked.where(F.col("offer").isNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.config import DEFAULT_AS_OF
@@ -20,11 +22,11 @@ from cohortcast.sources.tables import read_table
 AS_OF = DEFAULT_AS_OF
 
 
-def client_table_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def client_table_validation_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Flags repeated, incomplete, future-dated and test-id registration rows into quarantine."""
-    issues = client_table_issues(read_table(spark, tables_dir, "client_cards"), AS_OF)
+    issues = client_table_issues(read_table(spark, tables_dir, "client_cards"), as_of)
     ledger = Ledger(spark, new_workspace(spark, "client-quarantine"))
-    batch = write_quarantine(issues, ledger, key=f"client_cards-{AS_OF}")
+    batch = write_quarantine(issues, ledger, key=f"client_cards-{as_of}")
     return ledger.read_batch(batch, issues.schema)
 
 
@@ -41,13 +43,13 @@ UNION ALL SELECT push_id, card_number, createdate, 'negative_id', copies FROM d
 """
 
 
-def receipt_table_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def receipt_table_validation_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Flags repeated, anonymous, unknown-card and future receipts into quarantine."""
     issues = receipt_table_issues(
-        read_table(spark, tables_dir, "receipts"), read_table(spark, tables_dir, "client_cards"), AS_OF
+        read_table(spark, tables_dir, "receipts"), read_table(spark, tables_dir, "client_cards"), as_of
     )
     ledger = Ledger(spark, new_workspace(spark, "receipt-quarantine"))
-    batch = write_quarantine(issues, ledger, key=f"receipts-{AS_OF}")
+    batch = write_quarantine(issues, ledger, key=f"receipts-{as_of}")
     return ledger.read_batch(batch, issues.schema)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +34,17 @@ def _clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "client_cards")
 
 
-def recent_registrations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_registrations_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Registration rows in the first-round window (after midnight 61 days ago)."""
-    return recent_window(_clients(spark, tables_dir), AS_OF, 61)
+    return recent_window(_clients(spark, tables_dir), as_of, 61)
 
 
 RECENT_REGISTRATIONS_SQL = f"SELECT * FROM client_cards WHERE createdate > {midnight(61)}"
 
 
-def aged_registrations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aged_registrations_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Registration rows in the second-round window (between the midnights 120 and 60 days ago)."""
-    return aged_window(_clients(spark, tables_dir), AS_OF, 60, 120)
+    return aged_window(_clients(spark, tables_dir), as_of, 60, 120)
 
 
 AGED_REGISTRATIONS_SQL = (
@@ -50,13 +52,13 @@ AGED_REGISTRATIONS_SQL = (
 )
 
 
-def calendar_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_age_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Registration day and calendar age for every registration row."""
     return _clients(spark, tables_dir).select(
         "push_id",
         "createdate",
         registration_day("createdate").alias("reg_date"),
-        calendar_age("createdate", AS_OF).alias("age_days"),
+        calendar_age("createdate", as_of).alias("age_days"),
     )
 
 
@@ -66,10 +68,10 @@ CALENDAR_AGE_SQL = (
 )
 
 
-def elapsed_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def elapsed_age_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Whole days elapsed from each registration to the start of the run day."""
     return _clients(spark, tables_dir).select(
-        "push_id", "createdate", elapsed_age("createdate", AS_OF).alias("age_days")
+        "push_id", "createdate", elapsed_age("createdate", as_of).alias("age_days")
     )
 
 
@@ -93,9 +95,9 @@ def _distinct_ages(df: DataFrame, age) -> DataFrame:
     return df.select(age.alias("age_days")).where(F.col("age_days").isNotNull()).distinct()
 
 
-def milestone_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def milestone_stage_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round stage of each calendar age met among clients."""
-    ages = _distinct_ages(_clients(spark, tables_dir), calendar_age("createdate", AS_OF))
+    ages = _distinct_ages(_clients(spark, tables_dir), calendar_age("createdate", as_of))
     return ages.select("age_days", milestone_stage("age_days").alias("stage_day"))
 
 
@@ -105,9 +107,9 @@ MILESTONE_STAGE_SQL = (
 )
 
 
-def stretched_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stretched_stage_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Second-round stage of each elapsed age met among clients."""
-    ages = _distinct_ages(_clients(spark, tables_dir), elapsed_age("createdate", AS_OF))
+    ages = _distinct_ages(_clients(spark, tables_dir), elapsed_age("createdate", as_of))
     return ages.select("age_days", stretched_stage("age_days").alias("stage_day"))
 
 
@@ -117,9 +119,9 @@ STRETCHED_STAGE_SQL = (
 )
 
 
-def period_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_stage_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Period-rule stage of each calendar age met among clients."""
-    ages = _distinct_ages(_clients(spark, tables_dir), calendar_age("createdate", AS_OF))
+    ages = _distinct_ages(_clients(spark, tables_dir), calendar_age("createdate", as_of))
     return ages.select("age_days", period_stage("age_days").alias("stage_day"))
 
 

@@ -25,9 +25,9 @@ newcomers AS (
 )"""
 
 
-def registry_read_job(spark: SparkSession, tables_dir: str, missing_ok: bool = True) -> DataFrame:
+def registry_read_job(spark: SparkSession, tables_dir: str, missing_ok: bool = True, state_dir: str | None = None) -> DataFrame:
     """The stored registry as a typed id list, repeats kept."""
-    ws = open_workspace(spark, tables_dir, "registry-read")
+    ws = open_workspace(spark, tables_dir, "registry-read", state_dir)
     return ws.registry.read(missing_ok=missing_ok)
 
 
@@ -42,10 +42,10 @@ def registry_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 REGISTRY_DEDUP_SQL = "SELECT DISTINCT push_id FROM push_registry"
 
 
-def registry_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_union_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Stored registry rows plus one row per newcomer registration, nothing deduplicated."""
     t = CampaignTables.load(spark, tables_dir)
-    rows = newcomer_rows(candidates_from_tables(t, ROUND1, AS_OF), AS_OF)
+    rows = newcomer_rows(candidates_from_tables(t, ROUND1, as_of), as_of)
     return t.push_registry.select("push_id").unionByName(rows)
 
 
@@ -63,24 +63,24 @@ def registry_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 REGISTRY_MEMBERS_SQL = "SELECT * FROM client_cards WHERE push_id IN (SELECT push_id FROM push_registry)"
 
 
-def newcomer_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def newcomer_ids_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """The ids to enrol today: candidates registered yesterday."""
     t = CampaignTables.load(spark, tables_dir)
-    return newcomer_ids(candidates_from_tables(t, ROUND1, AS_OF), AS_OF)
+    return newcomer_ids(candidates_from_tables(t, ROUND1, as_of), as_of)
 
 
 NEWCOMER_IDS_SQL = with_ctes(BUYERS, RECENT, _NEWCOMERS) + "SELECT DISTINCT push_id FROM newcomers"
 
 
-def missed_enrolment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missed_enrolment_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Candidates lost for good: older than a day and never enrolled."""
     t = CampaignTables.load(spark, tables_dir)
-    c = candidates_from_tables(t, ROUND1, AS_OF).where(calendar_age("createdate", AS_OF) >= 2)
+    c = candidates_from_tables(t, ROUND1, as_of).where(calendar_age("createdate", as_of) >= 2)
     return (
         c.join(t.push_registry.select("push_id"), "push_id", "left_anti")
         .groupBy("push_id")
         .agg(F.min("createdate").alias("first_createdate"))
-        .select("push_id", "first_createdate", calendar_age("first_createdate", AS_OF).alias("age_days"))
+        .select("push_id", "first_createdate", calendar_age("first_createdate", as_of).alias("age_days"))
     )
 
 
@@ -110,10 +110,10 @@ GROUP BY push_id
 """
 
 
-def registry_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_append_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Appends today's new ids to the registry and returns exactly those."""
-    ws = open_workspace(spark, tables_dir, "registry-append")
-    _, written = enrol_newcomers(ws.tables, ws.registry, AS_OF)
+    ws = open_workspace(spark, tables_dir, "registry-append", state_dir)
+    _, written = enrol_newcomers(ws.tables, ws.registry, as_of)
     return written
 
 
@@ -122,10 +122,10 @@ REGISTRY_APPEND_SQL = with_ctes(BUYERS, RECENT, _NEWCOMERS) + (
 )
 
 
-def registry_enrolment_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_enrolment_run_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Enrols today's newcomers, idempotently, and returns the registry afterwards (distinct ids)."""
-    ws = open_workspace(spark, tables_dir, "registry-enrolment")
-    enrol_newcomers(ws.tables, ws.registry, AS_OF)
+    ws = open_workspace(spark, tables_dir, "registry-enrolment", state_dir)
+    enrol_newcomers(ws.tables, ws.registry, as_of)
     return ws.registry.read(missing_ok=False).distinct()
 
 
@@ -134,14 +134,14 @@ REGISTRY_ENROLMENT_RUN_SQL = with_ctes(BUYERS, RECENT, _NEWCOMERS) + (
 )
 
 
-def registry_coverage_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_coverage_by_day_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Per registration day of the last 120 days: non-buying clients and how many are enrolled.
 
     A day with low coverage is a day whose enrolment run did not happen; its
     clients never enter the first-round chain.
     """
     t = CampaignTables.load(spark, tables_dir)
-    regs = aged_window(t.client_cards.select("push_id", "createdate"), AS_OF, 0, 120)
+    regs = aged_window(t.client_cards.select("push_id", "createdate"), as_of, 0, 120)
     pairs = exclude_buyers(
         regs.select("push_id", F.to_date("createdate").alias("reg_date")).distinct(),
         distinct_buyers(t.client_cards, t.receipts, t.online_sales),
@@ -167,10 +167,10 @@ GROUP BY reg_date
 """
 
 
-def registry_enrolment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_enrolment_history_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """After today's enrolment run, the day each registry id was enrolled (NULL if before the store)."""
-    ws = open_workspace(spark, tables_dir, "registry-history")
-    enrol_newcomers(ws.tables, ws.registry, AS_OF)
+    ws = open_workspace(spark, tables_dir, "registry-history", state_dir)
+    enrol_newcomers(ws.tables, ws.registry, as_of)
     return ws.registry.enrolment_days()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ from cohortcast.sources.tables import CampaignTables
 AS_OF = DEFAULT_AS_OF
 
 
-def campaign_funnel_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_funnel_counts_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Per round, rows surviving each step from window to final recipients."""
-    return R.funnel_counts(CampaignTables.load(spark, tables_dir), AS_OF)
+    return R.funnel_counts(CampaignTables.load(spark, tables_dir), as_of)
 
 
 CAMPAIGN_FUNNEL_COUNTS_SQL = with_ctes(
@@ -59,9 +61,9 @@ SELECT 2,
 """
 
 
-def audience_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audience_balance_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Sizes of the five test audiences within each round's enrolled cohort."""
-    return R.audience_balance(CampaignTables.load(spark, tables_dir), AS_OF)
+    return R.audience_balance(CampaignTables.load(spark, tables_dir), as_of)
 
 
 _MEMBERS = """
@@ -78,9 +80,9 @@ FROM members
 """
 
 
-def offer_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offer_coverage_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Every offer cell of both rounds with the number of today's recipients it reaches."""
-    return R.offer_coverage(CampaignTables.load(spark, tables_dir), AS_OF)
+    return R.offer_coverage(CampaignTables.load(spark, tables_dir), as_of)
 
 
 OFFER_COVERAGE_SQL = with_ctes(
@@ -96,9 +98,9 @@ FROM offers2 o
 """
 
 
-def round_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round_overlap_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Ids notified by both rounds on the same day."""
-    return R.round_overlap(R.day_recipients(CampaignTables.load(spark, tables_dir), AS_OF))
+    return R.round_overlap(R.day_recipients(CampaignTables.load(spark, tables_dir), as_of))
 
 
 ROUND_OVERLAP_SQL = with_ctes(
@@ -133,18 +135,18 @@ def approx_buyer_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ids.agg(approx_distinct("push_id").alias("buyers_estimate"))
 
 
-def approx_audience_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_audience_sizes_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Estimated distinct first-round recipients per stage and audience."""
-    r = round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
+    r = round1_recipients(CampaignTables.load(spark, tables_dir), as_of)
     return r.groupBy("stage_day", "audience").agg(approx_distinct("push_id").alias("ids_estimate"))
 
 
-def candidate_age_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def candidate_age_quantiles_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Approximate age percentiles (10, 25, 50, 75, 90) of each round's enrolled cohort."""
     t = CampaignTables.load(spark, tables_dir)
     parts = []
     for spec in ROUNDS.values():
-        c = cohort(candidates_from_tables(t, spec, AS_OF), t.push_registry, spec, AS_OF)
+        c = cohort(candidates_from_tables(t, spec, as_of), t.push_registry, spec, as_of)
         parts.append(c.select(F.lit(spec.round_no).cast("int").alias("round_no"), "age_days"))
     return approx_quantiles(
         parts[0].unionByName(parts[1]),
@@ -155,15 +157,15 @@ def candidate_age_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def recipient_sample_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def recipient_sample_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7, as_of: dt.date | str = AS_OF) -> DataFrame:
     """A reproducible one-percent sample of first-round recipients for manual checks."""
-    r = round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
+    r = round1_recipients(CampaignTables.load(spark, tables_dir), as_of)
     return hash_sample(r, ["push_id", "createdate"], fraction, seed)
 
 
-def round1_send_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round1_send_forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Expected first-round sends per day, stage and audience for the week after the run day."""
-    return R.round1_send_forecast(CampaignTables.load(spark, tables_dir), AS_OF, 7)
+    return R.round1_send_forecast(CampaignTables.load(spark, tables_dir), as_of, 7)
 
 
 _FORECAST_DAYS = f"""

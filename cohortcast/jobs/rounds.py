@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,26 +38,26 @@ from cohortcast.sources.tables import CampaignTables
 AS_OF = DEFAULT_AS_OF
 
 
-def recent_non_buyers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_non_buyers_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round candidates: registered within 61 days, never bought online."""
-    return candidates_from_tables(CampaignTables.load(spark, tables_dir), ROUND1, AS_OF)
+    return candidates_from_tables(CampaignTables.load(spark, tables_dir), ROUND1, as_of)
 
 
 RECENT_NON_BUYERS_SQL = with_ctes(BUYERS, RECENT) + "SELECT push_id, createdate FROM recent"
 
 
-def aged_non_buyers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aged_non_buyers_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Second-round candidates: registered 60 to 120 days ago, never bought online."""
-    return candidates_from_tables(CampaignTables.load(spark, tables_dir), ROUND2, AS_OF)
+    return candidates_from_tables(CampaignTables.load(spark, tables_dir), ROUND2, as_of)
 
 
 AGED_NON_BUYERS_SQL = with_ctes(BUYERS, AGED) + "SELECT push_id, createdate FROM aged"
 
 
-def drop_same_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_same_day_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round candidates aged in calendar days, without those registered today."""
     t = CampaignTables.load(spark, tables_dir)
-    return drop_same_day(with_age(candidates_from_tables(t, ROUND1, AS_OF), ROUND1, AS_OF))
+    return drop_same_day(with_age(candidates_from_tables(t, ROUND1, as_of), ROUND1, as_of))
 
 
 DROP_SAME_DAY_SQL = with_ctes(BUYERS, RECENT) + (
@@ -65,27 +67,27 @@ DROP_SAME_DAY_SQL = with_ctes(BUYERS, RECENT) + (
 )
 
 
-def first_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_cohort_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Aged, enrolled and bucketed first-round candidates, before any offer."""
     t = CampaignTables.load(spark, tables_dir)
-    return cohort(candidates_from_tables(t, ROUND1, AS_OF), t.push_registry, ROUND1, AS_OF)
+    return cohort(candidates_from_tables(t, ROUND1, as_of), t.push_registry, ROUND1, as_of)
 
 
 FIRST_COHORT_SQL = with_ctes(BUYERS, RECENT, FIRST_COHORT) + "SELECT * FROM first_cohort"
 
 
-def second_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def second_cohort_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Aged and bucketed second-round candidates already in the registry."""
     t = CampaignTables.load(spark, tables_dir)
-    return cohort(candidates_from_tables(t, ROUND2, AS_OF), t.push_registry, ROUND2, AS_OF)
+    return cohort(candidates_from_tables(t, ROUND2, as_of), t.push_registry, ROUND2, as_of)
 
 
 SECOND_COHORT_SQL = with_ctes(BUYERS, AGED, SECOND_COHORT) + "SELECT * FROM second_cohort"
 
 
-def round1_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round1_recipients_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Who gets which first-round offer on the run day (nothing is written)."""
-    return round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
+    return round1_recipients(CampaignTables.load(spark, tables_dir), as_of)
 
 
 ROUND1_RECIPIENTS_SQL = (
@@ -93,9 +95,9 @@ ROUND1_RECIPIENTS_SQL = (
 )
 
 
-def round2_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round2_recipients_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Who gets which second-round offer on the run day (nothing is written)."""
-    return round2_recipients(CampaignTables.load(spark, tables_dir), AS_OF)
+    return round2_recipients(CampaignTables.load(spark, tables_dir), as_of)
 
 
 ROUND2_RECIPIENTS_SQL = (
@@ -103,9 +105,9 @@ ROUND2_RECIPIENTS_SQL = (
 )
 
 
-def round1_recipients_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round1_recipients_by_period_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round recipients under the period rule (next milestone at or above the age)."""
-    return round1_recipients_by_period(CampaignTables.load(spark, tables_dir), AS_OF)
+    return round1_recipients_by_period(CampaignTables.load(spark, tables_dir), as_of)
 
 
 ROUND1_RECIPIENTS_BY_PERIOD_SQL = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1) + f"""
@@ -116,9 +118,9 @@ WHERE o.offer IS NOT NULL
 """
 
 
-def offer_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offer_lookup_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Every enrolled first-round candidate with stage and offer, NULL where none applies."""
-    return first_round_lookup(CampaignTables.load(spark, tables_dir), AS_OF)
+    return first_round_lookup(CampaignTables.load(spark, tables_dir), as_of)
 
 
 OFFER_LOOKUP_SQL = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1) + """
@@ -129,9 +131,9 @@ LEFT JOIN offers1 o ON o.audience = f.audience AND o.stage_day = f.stage_day
 """
 
 
-def audience_slice_job(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+def audience_slice_job(spark: SparkSession, tables_dir: str, n: int = 1, as_of: dt.date | str = AS_OF) -> DataFrame:
     """One audience's first-round recipients, as for a single-audience send."""
-    return round1_recipients(CampaignTables.load(spark, tables_dir), AS_OF).where(
+    return round1_recipients(CampaignTables.load(spark, tables_dir), as_of).where(
         F.col("audience") == n
     )
 

@@ -7,6 +7,8 @@ progress and tables in a fresh workspace, and returns the final table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.config import DEFAULT_AS_OF, SALE_LINES_SCHEMA
@@ -20,19 +22,15 @@ from cohortcast.streaming.sources import sale_line_stream
 AS_OF = DEFAULT_AS_OF
 
 
-def _setup(spark: SparkSession, tables_dir: str, name: str) -> tuple[Workspace, DataFrame, S.StreamPaths]:
-    ws = open_workspace(spark, tables_dir, name, seed_registry=False)
+def _setup(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> tuple[Workspace, DataFrame, S.StreamPaths]:
+    ws = open_workspace(spark, tables_dir, name, state_dir, seed_registry=False)
     stream = sale_line_stream(spark, table_path(tables_dir, "online_sales"))
-    return ws, stream, S.StreamPaths(ws.path("stream_checkpoint"), ws.path("output"))
-
-
-def _owners(ws: Workspace) -> DataFrame:
-    return S.check_owners(ws.tables.client_cards, ws.tables.receipts).checkpoint(eager=True)
+    return ws, stream, S.StreamPaths(ws.path(f"{name}/checkpoint"), ws.path(f"{name}/output"))
 
 
-def online_sales_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def online_sales_ingest_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Arriving sale lines appended once each to a clean sale-line table."""
-    ws, stream, paths = _setup(spark, tables_dir, "ingest-stream")
+    ws, stream, paths = _setup(spark, tables_dir, "ingest-stream", state_dir)
     S.ingest_sale_lines(stream, paths)
     return S.read_clean_sale_lines(spark, paths.output)
 
@@ -40,11 +38,11 @@ def online_sales_ingest_stream_job(spark: SparkSession, tables_dir: str) -> Data
 ONLINE_SALES_INGEST_STREAM_SQL = "SELECT DISTINCT * FROM online_sales"
 
 
-def buyer_set_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def buyer_set_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The set of online buyers, kept current as sale lines arrive."""
-    ws, stream, paths = _setup(spark, tables_dir, "buyer-stream")
-    S.maintain_buyer_set(stream, _owners(ws), paths)
-    return S.read_buyer_set(spark, paths.output)
+    ws, stream, paths = _setup(spark, tables_dir, "buyer-stream", state_dir)
+    S.record_online_receipts(stream, paths)
+    return S.read_buyer_set(spark, paths.output, ws.tables.client_cards, ws.tables.receipts)
 
 
 BUYER_SET_STREAM_SQL = """
@@ -56,11 +54,11 @@ GROUP BY c.push_id
 """
 
 
-def daily_online_buyers_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_online_buyers_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per sale day, distinct online buyers and linked lines, updated as lines arrive."""
-    ws, stream, paths = _setup(spark, tables_dir, "daily-buyers-stream")
-    S.count_daily_buyers(stream, _owners(ws), paths)
-    return S.read_daily_buyers(spark, paths.output)
+    ws, stream, paths = _setup(spark, tables_dir, "daily-buyers-stream", state_dir)
+    S.record_online_receipts(stream, paths)
+    return S.read_daily_buyers(spark, paths.output, ws.tables.client_cards, ws.tables.receipts)
 
 
 DAILY_ONLINE_BUYERS_STREAM_SQL = """
@@ -79,9 +77,9 @@ SELECT sale_date, buyers, lines FROM b JOIN l USING (sale_date)
 """
 
 
-def late_arrivals_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_arrivals_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per sale day, how late sale lines arrive."""
-    ws, stream, paths = _setup(spark, tables_dir, "lateness-stream")
+    ws, stream, paths = _setup(spark, tables_dir, "lateness-stream", state_dir)
     S.monitor_lateness(stream, paths)
     return S.read_lateness(spark, paths.output)
 
@@ -94,13 +92,14 @@ FROM online_sales GROUP BY CAST(sale_time AS DATE)
 """
 
 
-def recipient_exclusion_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recipient_exclusion_stream_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Today's first-round list, withdrawing clients as their online purchases arrive."""
-    ws, stream, paths = _setup(spark, tables_dir, "exclusion-stream")
+    ws, stream, paths = _setup(spark, tables_dir, "exclusion-stream", state_dir)
     no_sales = ws.tables.with_online_sales(spark.createDataFrame([], SALE_LINES_SCHEMA))
-    start_list = round1_recipients(no_sales, AS_OF).checkpoint(eager=True)
-    S.withdraw_buyers(stream, _owners(ws), paths)
-    return S.current_recipients(start_list, spark, paths.output)
+    start_list = round1_recipients(no_sales, as_of).checkpoint(eager=True)
+    S.record_online_receipts(stream, paths)
+    buyers = S.read_buyer_set(spark, paths.output, ws.tables.client_cards, ws.tables.receipts)
+    return S.current_recipients(start_list, buyers)
 
 
 RECIPIENT_EXCLUSION_STREAM_SQL = (

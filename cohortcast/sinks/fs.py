@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches the pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically creates an empty file; False when it already exists."""
     fs, p = _fs_path(spark, path)

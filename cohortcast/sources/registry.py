@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcast.config import REGISTRY_SCHEMA
-from cohortcast.sinks.fs import create_marker, path_exists, remove_marker
+from cohortcast.sinks.fs import any_path, create_marker, path_exists, remove_marker
 
 
 class RegistryMissing(FileNotFoundError):
@@ -52,7 +52,8 @@ class RegistryStore:
         return f"{self.root}/_writer.lock"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
+        """Whether a batch was ever written; a lock file alone is no registry."""
+        return any_path(self.spark, f"{self.root}/batch=*/_SUCCESS")
 
     def read(self, missing_ok: bool = True) -> DataFrame:
         """Stored rows as push_id BIGINT, repeats kept; a missing registry is empty or an error."""
@@ -118,11 +119,11 @@ class RegistryStore:
         )
         return batch
 
-    def enrol(self, newcomers: DataFrame, label: str) -> tuple[str, DataFrame]:
+    def enrol(self, newcomers: DataFrame, label: str) -> tuple[str | None, DataFrame]:
         """Appends the newcomers not yet enrolled; returns (batch, the ids written).
 
         The new ids are checkpointed before the write, so the append never reads
-        the files it is writing, and a same-day rerun appends nothing.
+        the files it is writing, and a rerun that finds no new id adds no batch.
         """
         with self.lock():
             current = self.read(missing_ok=True)
@@ -133,6 +134,8 @@ class RegistryStore:
                 .join(current, "push_id", "left_anti")
                 .checkpoint(eager=True)
             )
+            if self.exists() and fresh.isEmpty():
+                return None, fresh
             batch = self.append(fresh, label)
         return batch, self.read_batch(batch)
 

@@ -19,6 +19,7 @@ from cohortcast.config import (
     REGISTRY_SCHEMA,
     SALE_LINES_SCHEMA,
 )
+from cohortcast.sinks.fs import path_exists
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "client_cards": CLIENT_CARDS_SCHEMA,
@@ -50,7 +51,11 @@ class CampaignTables:
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "CampaignTables":
-        return cls(**{name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS})
+        """A missing registry counts as empty, as before the first enrolment."""
+        found = {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS if name != "push_registry"}
+        if path_exists(spark, table_path(tables_dir, "push_registry")):
+            return cls(**found, push_registry=read_table(spark, tables_dir, "push_registry"))
+        return cls(**found, push_registry=spark.createDataFrame([], REGISTRY_SCHEMA))
 
     def with_registry(self, registry: DataFrame) -> "CampaignTables":
         return CampaignTables(

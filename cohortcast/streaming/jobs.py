@@ -11,6 +11,7 @@ has caught up.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcast.config import SALE_LINES_SCHEMA
-from cohortcast.operators.skew import skew_join
 from cohortcast.sinks.ledger import Ledger
 
 _DAY_MICROS = 24 * 3600 * 1_000_000
@@ -43,19 +43,6 @@ def _already_committed(ledger: Ledger, key: str) -> bool:
     return ledger.is_committed(key)
 
 
-def check_owners(client_cards: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Distinct (id_check, push_id): the client ids a receipt makes buyers if it is online.
-
-    Materialised once per stream run, so micro-batches join a stored table
-    instead of recomputing the receipt-card join each time.
-    """
-    r = receipts.select("id_check", "card_number").where(
-        F.col("card_number").isNotNull() & F.col("id_check").isNotNull()
-    )
-    c = client_cards.select("card_number", "push_id").where(F.col("card_number").isNotNull()).distinct()
-    return skew_join(r, c, "card_number").select("id_check", "push_id").distinct()
-
-
 # -- clean sale-line table -------------------------------------------------
 
 CLEAN_LINES_SCHEMA = T.StructType(
@@ -72,13 +59,19 @@ def _sale_month(c: str = "sale_time"):
     return F.trunc(F.to_date(c), "month")
 
 
+def stored_months(ledger: Ledger, months: list[dt.date | None]) -> DataFrame:
+    """Stored lines of the given sale months."""
+    known = F.col("sale_month").isin([m for m in months if m is not None])
+    return ledger.read_committed(CLEAN_LINES_SCHEMA).where(known | F.col("sale_month").isNull() if None in months else known)
+
+
 def ingest_sale_lines(stream: DataFrame, paths: StreamPaths) -> None:
     """Appends each arriving line once to the clean sale-line table at paths.output.
 
     Copies inside a micro-batch are dropped by key; copies of lines already
     stored are found by an anti join against the stored lines of the same sale
-    months only (the table is partitioned by sale month, so the lookup prunes to
-    those partitions). Nothing is dropped for lateness.
+    months only: the batch's few months are filter values, so the scan prunes to
+    their partitions. Nothing is dropped for lateness.
     """
     spark = stream.sparkSession
     ledger = Ledger(spark, paths.output)
@@ -88,9 +81,7 @@ def ingest_sale_lines(stream: DataFrame, paths: StreamPaths) -> None:
         if _already_committed(ledger, key):
             return
         lines = batch.dropDuplicates(["id_check", "line_no"]).withColumn("sale_month", _sale_month())
-        stored = ledger.read_committed(CLEAN_LINES_SCHEMA).join(
-            lines.select("sale_month").distinct(), "sale_month", "left_semi"
-        )
+        stored = stored_months(ledger, [r[0] for r in lines.select("sale_month").distinct().collect()])
         fresh = lines.join(stored.select("id_check", "line_no"), ["id_check", "line_no"], "left_anti")
         b = ledger.new_batch(key)
         ledger.write(fresh, b, partition_by=("sale_month",))
@@ -105,122 +96,82 @@ def read_clean_sale_lines(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-# -- buyer set -------------------------------------------------------------
+# -- online receipts, and what they make of clients ------------------------
 
-BUYER_UPDATES_SCHEMA = T.StructType(
-    [T.StructField("push_id", T.LongType()), T.StructField("first_loaded_at", T.TimestampNTZType())]
+ONLINE_RECEIPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("id_check", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("first_loaded_at", T.TimestampNTZType()),
+        T.StructField("lines", T.LongType()),
+    ]
 )
 
 
-def maintain_buyer_set(stream: DataFrame, owners: DataFrame, paths: StreamPaths) -> None:
-    """Keeps the buyer set current: each line makes buyers of its receipt's card owners.
+def record_online_receipts(stream: DataFrame, paths: StreamPaths) -> None:
+    """Keeps which receipts have online sale lines, and from when.
 
-    The earliest arrival per buyer is kept in Spark's streaming state; every
-    micro-batch appends the buyers whose earliest arrival changed.
+    Only facts of the sale lines are stored. Who the buyers are is worked out
+    when the set is read, since a card may be registered after its purchase and
+    a receipt may arrive after its sale lines.
     """
-    spark = stream.sparkSession
-    ledger = Ledger(spark, paths.output)
-    firsts = (
-        stream.select("id_check", "loaded_at")
-        .join(owners, "id_check", "inner")
-        .groupBy("push_id")
-        .agg(F.min("loaded_at").alias("first_loaded_at"))
-    )
+    ledger = Ledger(stream.sparkSession, paths.output)
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         key = f"epoch-{epoch}"
         if _already_committed(ledger, key):
             return
+        found = batch.groupBy("id_check", F.to_date("sale_time").alias("sale_date")).agg(
+            F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("lines")
+        )
         b = ledger.new_batch(key)
-        ledger.write(batch, b)
+        ledger.write(found, b)
         ledger.commit(b, key)
 
-    run_until_caught_up(
-        firsts.writeStream.outputMode("update").foreachBatch(write_batch), paths.checkpoint
-    )
-
-
-def read_buyer_set(spark: SparkSession, output: str) -> DataFrame:
-    return (
-        Ledger(spark, output)
-        .read_committed(BUYER_UPDATES_SCHEMA)
-        .groupBy("push_id")
-        .agg(F.min("first_loaded_at").alias("first_loaded_at"))
-    )
-
-
-# -- daily online buyers ---------------------------------------------------
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batch), paths.checkpoint)
 
-DAY_PAIRS_SCHEMA = T.StructType(
-    [
-        T.StructField("push_id", T.LongType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("sale_month", T.DateType()),
-    ]
-)
-DAY_LINES_SCHEMA = T.StructType(
-    [T.StructField("sale_date", T.DateType()), T.StructField("lines", T.LongType())]
-)
 
+def _online_cards(spark: SparkSession, output: str, receipts: DataFrame) -> DataFrame:
+    """Recorded online receipts with their cards: (id_check, sale_date, first_loaded_at, lines, card_number)."""
+    online = Ledger(spark, output).read_committed(ONLINE_RECEIPTS_SCHEMA).drop("batch")
+    cards = receipts.select("id_check", "card_number").where(F.col("card_number").isNotNull())
+    return online.join(cards.join(online, "id_check", "left_semi").distinct(), "id_check")
 
-def count_daily_buyers(stream: DataFrame, owners: DataFrame, paths: StreamPaths) -> None:
-    """Per sale day: distinct buyers and linked lines, late lines counted on their sale day.
 
-    Two ledgers under paths.output: new (sale_date, push_id) pairs, found by an
-    anti join against the stored pairs of the batch's sale months, and per-batch
-    line counts.
-    """
-    spark = stream.sparkSession
-    pairs = Ledger(spark, f"{paths.output}/pairs")
-    lines = Ledger(spark, f"{paths.output}/lines")
-    linkable = owners.select("id_check").distinct()
+def _known_cards(client_cards: DataFrame) -> DataFrame:
+    return client_cards.select("card_number", "push_id").where(F.col("card_number").isNotNull()).distinct()
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        key = f"epoch-{epoch}"
-        # The batch feeds two ledgers; keep it for the second pass.
-        dated = batch.select("id_check", F.to_date("sale_time").alias("sale_date")).persist()
-        if not _already_committed(pairs, key):
-            found = (
-                dated.join(owners, "id_check", "inner")
-                .select("push_id", "sale_date")
-                .distinct()
-                .withColumn("sale_month", F.trunc("sale_date", "month"))
-            )
-            stored = pairs.read_committed(DAY_PAIRS_SCHEMA).join(
-                found.select("sale_month").distinct(), "sale_month", "left_semi"
-            )
-            fresh = found.join(stored.select("push_id", "sale_date"), ["push_id", "sale_date"], "left_anti")
-            b = pairs.new_batch(key)
-            pairs.write(fresh, b, partition_by=("sale_month",))
-            pairs.commit(b, key)
-        if not _already_committed(lines, key):
-            counts = (
-                dated.join(linkable, "id_check", "left_semi")
-                .groupBy("sale_date")
-                .agg(F.count(F.lit(1)).alias("lines"))
-            )
-            b = lines.new_batch(key)
-            lines.write(counts, b)
-            lines.commit(b, key)
-        dated.unpersist()
 
-    run_until_caught_up(stream.writeStream.foreachBatch(write_batch), paths.checkpoint)
+def read_buyer_set(spark: SparkSession, output: str, client_cards: DataFrame, receipts: DataFrame) -> DataFrame:
+    """(push_id, first_loaded_at): online buyers by the cards and receipts known now."""
+    cards = _online_cards(spark, output, receipts).groupBy("card_number").agg(F.min("first_loaded_at").alias("first_loaded_at"))
+    return (
+        _known_cards(client_cards)
+        .join(cards, "card_number")
+        .groupBy("push_id")
+        .agg(F.min("first_loaded_at").alias("first_loaded_at"))
+    )
 
 
-def read_daily_buyers(spark: SparkSession, output: str) -> DataFrame:
+def read_daily_buyers(spark: SparkSession, output: str, client_cards: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per sale day: distinct buyers and the lines of their receipts, late lines counted on their sale day."""
+    found, known = _online_cards(spark, output, receipts), _known_cards(client_cards)
     buyers = (
-        Ledger(spark, f"{output}/pairs")
-        .read_committed(DAY_PAIRS_SCHEMA)
-        .groupBy("sale_date")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-    )
-    lines = (
-        Ledger(spark, f"{output}/lines")
-        .read_committed(DAY_LINES_SCHEMA)
+        found.select("sale_date", "card_number")
+        .distinct()
+        .join(known, "card_number")
         .groupBy("sale_date")
-        .agg(F.sum("lines").alias("lines"))
+        .agg(F.count_distinct("push_id").alias("buyers"))
     )
-    return buyers.join(lines, "sale_date", "inner").select("sale_date", "buyers", "lines")
+    linked = found.join(known, "card_number", "left_semi").select("id_check").distinct()
+    online = Ledger(spark, output).read_committed(ONLINE_RECEIPTS_SCHEMA)
+    lines = online.join(linked, "id_check", "left_semi").groupBy("sale_date").agg(F.sum("lines").alias("lines"))
+    return buyers.join(lines, "sale_date").select("sale_date", "buyers", "lines")
+
+
+def current_recipients(start_list: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The starting list without the rows of clients who have bought since."""
+    return start_list.join(buyers.select("push_id"), "push_id", "left_anti")
 
 
 # -- arrival lateness ------------------------------------------------------
@@ -271,31 +222,3 @@ def read_lateness(spark: SparkSession, output: str) -> DataFrame:
     return rows.join(latest, ["sale_date", "epoch"], "left_semi").select(
         "sale_date", "lines", "late_lines", "max_delay_hours"
     )
-
-
-# -- withdrawing recipients who buy ----------------------------------------
-
-WITHDRAWN_SCHEMA = T.StructType([T.StructField("push_id", T.LongType())])
-
-
-def withdraw_buyers(stream: DataFrame, owners: DataFrame, paths: StreamPaths) -> None:
-    """Records, per micro-batch, the ids the arriving lines make buyers."""
-    spark = stream.sparkSession
-    ledger = Ledger(spark, paths.output)
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        key = f"epoch-{epoch}"
-        if _already_committed(ledger, key):
-            return
-        ids = batch.select("id_check").join(owners, "id_check", "inner").select("push_id").distinct()
-        b = ledger.new_batch(key)
-        ledger.write(ids, b)
-        ledger.commit(b, key)
-
-    run_until_caught_up(stream.writeStream.foreachBatch(write_batch), paths.checkpoint)
-
-
-def current_recipients(start_list: DataFrame, spark: SparkSession, output: str) -> DataFrame:
-    """The starting list without the rows of ids withdrawn so far."""
-    withdrawn = Ledger(spark, output).read_committed(WITHDRAWN_SCHEMA).select("push_id")
-    return start_list.join(withdrawn, "push_id", "left_anti")

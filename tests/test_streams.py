@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,10 +60,9 @@ def test_buyer_set_and_withdrawals(spark, landing, odd_dir, scratch):
     folder = f"{scratch}/incoming"
     _feed(spark, parts, folder, N_FILES)
     t = CampaignTables.load(spark, odd_dir)
-    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
     paths = S.StreamPaths(f"{scratch}/ck_b", f"{scratch}/buyers")
-    S.maintain_buyer_set(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
-    got = S.read_buyer_set(spark, paths.output)
+    S.record_online_receipts(sale_line_stream(spark, f"{folder}/*", 1), paths)
+    got = S.read_buyer_set(spark, paths.output, t.client_cards, t.receipts)
     exact = distinct_buyers(t.client_cards, t.receipts, t.online_sales)
     assert sorted(r.push_id for r in got.collect()) == sorted(r.push_id for r in exact.collect())
 
@@ -89,13 +90,14 @@ def test_daily_buyers_across_restart(spark, landing, odd_dir, scratch):
     parts, lines = landing
     folder = f"{scratch}/incoming"
     t = CampaignTables.load(spark, odd_dir)
-    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
     paths = S.StreamPaths(f"{scratch}/ck_d", f"{scratch}/daily")
     _feed(spark, parts, folder, 1)
-    S.count_daily_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
+    S.record_online_receipts(sale_line_stream(spark, f"{folder}/*", 1), paths)
     _feed(spark, parts, folder, N_FILES)
-    S.count_daily_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
-    got = {r.sale_date: (r.buyers, r.lines) for r in S.read_daily_buyers(spark, paths.output).collect()}
+    S.record_online_receipts(sale_line_stream(spark, f"{folder}/*", 1), paths)
+    got = {r.sale_date: (r.buyers, r.lines) for r in S.read_daily_buyers(spark, paths.output, t.client_cards, t.receipts).collect()}
+    cards = t.client_cards.select("card_number", "push_id")
+    owners = t.receipts.select("id_check", "card_number").join(cards, "card_number").select("id_check", "push_id").distinct()
     linked = lines.join(owners, "id_check").withColumn("d", F.to_date("sale_time"))
     buyers = {r.d: r.n for r in linked.groupBy("d").agg(F.count_distinct("push_id").alias("n")).collect()}
     counted = (
@@ -115,10 +117,9 @@ def test_withdrawals_leave_the_full_table_recipients(spark, landing, odd_dir, sc
     _feed(spark, parts, folder, N_FILES)
     t = CampaignTables.load(spark, odd_dir)
     start = round1_recipients(t.with_online_sales(spark.createDataFrame([], SALE_LINES_SCHEMA)), "2024-06-01")
-    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
     paths = S.StreamPaths(f"{scratch}/ck_w", f"{scratch}/withdrawn")
-    S.withdraw_buyers(sale_line_stream(spark, f"{folder}/*", 1), owners, paths)
-    got = S.current_recipients(start.checkpoint(eager=True), spark, paths.output)
+    S.record_online_receipts(sale_line_stream(spark, f"{folder}/*", 1), paths)
+    got = S.current_recipients(start.checkpoint(eager=True), S.read_buyer_set(spark, paths.output, t.client_cards, t.receipts))
     assert rows(got) == rows(round1_recipients(t, "2024-06-01"))
 
 
@@ -131,12 +132,29 @@ def test_day_run_with_streamed_buyer_set(spark, landing, odd_dir, scratch):
     folder = f"{scratch}/incoming"
     _feed(spark, parts, folder, N_FILES)
     t = CampaignTables.load(spark, odd_dir)
-    owners = S.check_owners(t.client_cards, t.receipts).checkpoint(eager=True)
     paths = S.StreamPaths(f"{scratch}/ck_s", f"{scratch}/buyers")
-    S.maintain_buyer_set(sale_line_stream(spark, f"{folder}/*", 2), owners, paths)
+    S.record_online_receipts(sale_line_stream(spark, f"{folder}/*", 2), paths)
     reg = RegistryStore(spark, f"{scratch}/registry")
     reg.seed_from(t.push_registry)
     day = run_day(
-        t, reg, f"{scratch}/l1", f"{scratch}/l2", "2024-06-01", buyers=S.read_buyer_set(spark, paths.output)
+        t, reg, f"{scratch}/l1", f"{scratch}/l2", "2024-06-01", buyers=S.read_buyer_set(spark, paths.output, t.client_cards, t.receipts)
     )
     assert rows(day) == rows(day_recipients(t, "2024-06-01"))
+
+
+def test_late_card_and_late_receipt_make_buyers(spark, odd_dir, scratch):
+    """A card registered after its purchase, and a receipt that arrives after its sale line (made-up rows)."""
+    t = CampaignTables.load(spark, odd_dir)
+    day = dt.datetime(2024, 5, 30, 12)
+    line = [(1, 1, "SKU-1", 1, 9.0, day, day, None), (2, 1, "SKU-1", 1, 9.0, day, day, None)]
+    sales = spark.createDataFrame(line, SALE_LINES_SCHEMA)
+    sales.write.parquet(f"{scratch}/incoming/f0")
+    paths = S.StreamPaths(f"{scratch}/ck", f"{scratch}/buyers")
+    S.record_online_receipts(sale_line_stream(spark, f"{scratch}/incoming/*", 1), paths)
+    receipt = [(1, 50, day, 999, 9.0)]
+    early = spark.createDataFrame(receipt, t.receipts.schema), spark.createDataFrame([], t.client_cards.schema)
+    assert S.read_buyer_set(spark, paths.output, early[1], early[0]).count() == 0
+    receipts = spark.createDataFrame([*receipt, (2, 60, day, 999, 9.0)], t.receipts.schema)
+    cards = spark.createDataFrame([(50, 50, day), (60, 60, day), (70, 70, day)], t.client_cards.schema)
+    got = S.read_buyer_set(spark, paths.output, cards, receipts)
+    assert sorted(r.push_id for r in got.collect()) == [50, 60] == sorted(r.push_id for r in distinct_buyers(cards, receipts, sales).collect())

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.skew import skew_join
 
 
 def online_receipt_ids(online_sales: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def buyer_checks(client_cards: DataFrame, receipts: DataFrame, online_sales: Dat
 
     Repeats in any input multiply the output, as in the plain three-way join.
     Receipts are first joined to sale lines on id_check (not skewed), then to
-    client rows on card_number with hot cards spread over several tasks.
+    client rows on card_number, an inner join whose hot cards adaptive execution
+    splits on either side.
     """
     lines = online_sales.select("id_check").where(F.col("id_check").isNotNull())
     online_receipts = receipts.select("id_check", "card_number").where(
@@ -58,21 +58,21 @@ def buyer_checks(client_cards: DataFrame, receipts: DataFrame, online_sales: Dat
     clients = client_cards.select("push_id", "card_number", "createdate").where(
         F.col("card_number").isNotNull()
     )
-    return skew_join(
-        online_receipts, clients, "card_number", hot_from=receipts.select("card_number")
-    ).select("push_id", "createdate", "id_check")
+    return online_receipts.join(clients, "card_number").select("push_id", "createdate", "id_check")
 
 
 def client_checks(client_cards: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Every client row with each receipt of its card; clients without receipts kept once."""
-    return skew_join(
-        receipts.select("card_number", "id_check", "check_time").where(
-            F.col("card_number").isNotNull()
-        ),
-        client_cards.select("push_id", "card_number", "createdate"),
-        "card_number",
-        keep_unmatched_small=True,
-    ).select("push_id", "card_number", "createdate", "id_check", "check_time")
+    """Every client row with each receipt of its card; clients without receipts kept once.
+
+    An inner join, whose hot cards adaptive execution can split, and the client
+    rows whose card has no receipt. An outer join would keep it from splitting
+    the receipts' side.
+    """
+    clients = client_cards.select("push_id", "card_number", "createdate")
+    checks = receipts.select("card_number", "id_check", "check_time").where(F.col("card_number").isNotNull())
+    without = clients.join(checks.select("card_number").distinct(), "card_number", "left_anti")
+    columns = ["push_id", "card_number", "createdate", "id_check", "check_time"]
+    return clients.join(checks, "card_number").select(columns).unionByName(without, allowMissingColumns=True)
 
 
 def exclude_buyers(df: DataFrame, buyers: DataFrame, null_aware: bool = True, key: str = "push_id") -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.operators.buyers import online_receipt_ids
-from cohortcast.operators.skew import skew_join
 
 
 def shared_cards(client_cards: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def buyer_receipts(client_cards: DataFrame, receipts: DataFrame, online_sales: D
         F.col("card_number").isNotNull()
     ).distinct()
     return (
-        skew_join(online, clients, "card_number", hot_from=receipts.select("card_number"))
+        online.join(clients, "card_number")
         .select("push_id", "id_check")
         .distinct()
     )

@@ -44,8 +44,8 @@ def receipt_table_issues(receipts: DataFrame, client_cards: DataFrame, as_of: dt
     """One row per receipt id and reason: repeated, null_card, unknown_card or future.
 
     Receipts are first reduced to one row per id_check (repeats are copies), so
-    the card lookup joins ids, not raw rows; the skewed till card is split by
-    adaptive execution's skew-join handling on the left side of the join.
+    the card lookup joins ids, not raw rows. Receipts without a card skip it, so
+    they don't meet in one task; adaptive execution splits the till card's.
     """
     tomorrow = midnight_before(as_of, -1)
     per_check = receipts.groupBy("id_check").agg(
@@ -60,7 +60,9 @@ def receipt_table_issues(receipts: DataFrame, client_cards: DataFrame, as_of: dt
         .distinct()
         .withColumn("_known", F.lit(True))
     )
-    flagged = per_check.join(known, "card_number", "left")
+    flagged = per_check.where(F.col("card_number").isNotNull()).join(known, "card_number", "left").unionByName(
+        per_check.where(F.col("card_number").isNull()), allowMissingColumns=True
+    )
     reasons = _reasons(
         ("repeated", F.col("rows") > 1),
         ("null_card", F.col("_null_card") == 1),

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("client_cards", "receipts", "online_sales", "push_registry", "offer_grid")
+TABLES = ("client_cards", "receipts", "online_sales", "push_registry", "published_lists", "offer_grid")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,8 +6,11 @@ by name. A window of 2h symbols is named by the pair of names of its halves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 _ODD = (U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9), U(0x94D049BB133111EB))
@@ -58,6 +61,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_parts(batch: pa.RecordBatch, text: int = 1, size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about `size` bytes of text each, to bound what is held at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(batch)]
+    for i, j in zip(cuts, cuts[1:]):
+        if j > i:
+            yield batch.slice(i, j - i)
+
+
 def byte_symbols(data: np.ndarray) -> np.ndarray:
     return _BYTES[0][data]
 

@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.names import U, byte_symbols, mix, slices, text_bytes, window_names, word_bounds, word_symbols
+from cohortcast.llm.names import U, byte_symbols, in_parts, mix, slices, text_bytes, window_names, word_bounds, word_symbols
 
 PIECE = 1 << 18
 #: An anchor that stands before this many different blocks in one batch sends them on without comparing them.
@@ -177,7 +177,7 @@ def _anchors(rule: Rule, parts: int) -> Callable:
                 yield _dealt(rows, parts)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             x, offsets = rule.symbols(batch.column(1))
             blocks = []
@@ -273,10 +273,7 @@ def _left_blocks(rule: Rule) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = rule.length
-        for batch in batches:
-            batch = batch.filter(batch.column(2).is_valid())
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in in_parts(whole.filter(whole.column(2).is_valid()))):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             lists = batch.column(2)
             spans, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())

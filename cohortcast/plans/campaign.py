@@ -108,7 +108,7 @@ def run_day(
     The buyer set, the costliest part (it reads all receipts), does not depend
     on the round, so it is computed once and checkpointed for both. A buyer set
     kept current by the streaming job (streaming.jobs.read_buyer_set) can be
-    passed instead, so a daily run does not rescan the receipt history.
+    passed instead.
     """
     if buyers is None:
         buyers = distinct_buyers(tables.client_cards, tables.receipts, tables.online_sales)

@@ -34,6 +34,11 @@ def drop_repeated_passages(
 
     @F.arrow_udf("kept string, n_words long, n_removed long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        # some texts at a time, since every word's place is held
+        parts = [some(texts.slice(i, 1000), spans.slice(i, 1000)) for i in range(0, max(1, len(texts)), 1000)]
+        return pa.concat_arrays(parts)
+
+    def some(texts: pa.Array, spans: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         starts, stops, first = word_bounds(data, offsets)
         kept, removed = [], []

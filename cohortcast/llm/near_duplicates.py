@@ -154,16 +154,17 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     texts = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     schema = "doc long, n_shingles long, name1 long, name2 long, bands array<long>, sketch binary"
     sets = stored(texts.mapInArrow(_sketched(words), schema), "sketches")
+    # one row for each different set, under its least id; equal sets have equal bands and sketches
     same = ("name1", "name2", "n_shingles")
-    least = sets.where("n_shingles > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("least"))
-    copies = sets.where("n_shingles > 0").join(least, list(same)).select(F.col("doc").alias("a"), F.col("least").alias("b"))
+    firsts = [F.first(c).alias(c) for c in ("bands", "sketch")]
+    own = stored(sets.where("n_shingles > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("least"), *firsts), "sets")
+    copies = sets.where("n_shingles > 0").join(own.select(*same, "least"), list(same)).select(F.col("doc").alias("a"), F.col("least").alias("b"))
 
     # bands that two different sets share
-    own = sets.join(least, [*(sets[c] == least[c] for c in same), sets["doc"] == least["least"]], "left_semi").dropDuplicates(["doc"])
-    bands = own.select("doc", F.explode("bands").alias("band"))
+    bands = own.select("name1", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    met = bands.join(shared, "band").join(own.select("doc", "sketch"), "doc")
-    rows = in_blocks(met, "doc").select("band", "pair", "doc", "sketch")
+    met = bands.join(shared, "band").join(own.select("name1", F.col("least").alias("doc"), "sketch"), "name1")
+    rows = in_blocks(met, "name1").select("band", "pair", "doc", "sketch")
     sorted_rows = rows.repartition("band", "pair").sortWithinPartitions("band", "pair", "doc")
     likely = components(sorted_rows.mapInArrow(_sift(most_bits_apart(percent / 100 - SLACK)), "a long, b long"))
 

@@ -171,7 +171,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     # full sets of the documents that have a likely partner
     members = stored(likely.select(F.col("node").alias("doc"), "component"), "likely")
     sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    rows = in_blocks(members.join(sizes, "component"), "doc").join(texts, "doc")
+    # stored, so that its size is known before the join: while it is small, texts stay where they are
+    sized = stored(members.join(sizes, "component"), "likely_sizes")
+    rows = in_blocks(texts.join(sized, "doc"), "doc")
     rows = rows.select("component", "pair", "doc", "text").repartition("component", "pair").sortWithinPartitions("component", "pair", "doc")
     links = rows.mapInArrow(_confirm(words, percent), "a long, b long")
     found = components(links.unionByName(copies.where("a is not null")))

@@ -92,24 +92,26 @@ def learn_lexicon(sample: DataFrame, least_evidence: float = 14.0, precision: fl
 
     A word counts once for each word that it follows, so that copies of a toxic
     text don't make its other words look toxic. Evidence is the log-likelihood
-    ratio against the share of toxic texts among all such pairs.
+    ratio against the share of toxic texts among all such pairs. A stem counts
+    only if most of its words mark toxic texts too, not one frequent word alone.
     """
     words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}'’-]+", " "), " ")
     pairs = F.explode(F.arrays_zip(words, F.concat(F.array(F.lit("")), words))).alias("pair")
     rows = sample.select(pairs, "label").select(F.col("pair.0").alias("word"), F.xxhash64("pair.1").alias("last"), "label")
     rows = rows.where(F.length("word") > 2).groupBy("word", "last").agg(F.min("label").alias("label"))
     counts = rows.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    marks = F.avg((F.col("toxic") >= precision * F.col("n")).cast("int")).alias("marks")
     stems = [
-        counts.where(F.length("word") > n).groupBy(F.substring("word", 1, n).alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), F.lit(n).alias("stem"))
+        counts.where(F.length("word") > n).groupBy(F.substring("word", 1, n).alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), marks, F.lit(n).alias("stem"))
         for n in STEMS
     ]
-    every = counts.withColumn("stem", F.lit(0)).unionByName(stems[0]).unionByName(stems[1])
+    every = counts.withColumns({"marks": F.lit(1.0), "stem": F.lit(0)}).unionByName(stems[0]).unionByName(stems[1])
     total = rows.agg(F.avg("label")).first()[0]
     if not total or total >= 1:
         return Lexicon(frozenset(), frozenset())
     share = F.col("toxic") / F.col("n")
     clean = F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - total))).otherwise(0.0)
-    found = every.where((share >= precision) & (F.col("toxic") * F.log(share / total) + clean >= least_evidence))
+    found = every.where((F.col("marks") > 0.5) & (share >= precision) & (F.col("toxic") * F.log(share / total) + clean >= least_evidence))
     found = found.orderBy(F.desc("toxic"), "word", "stem").limit(most).collect()
     return Lexicon(frozenset(r["word"] for r in found if not r["stem"]), frozenset(r["word"] for r in found if r["stem"]))
 

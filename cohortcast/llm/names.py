@@ -101,8 +101,9 @@ def word_symbols(data: np.ndarray, offsets: np.ndarray, lower: bool = False, pie
         if lower:
             b = _LOWER[b]
         term = _BYTES[at & 63, b]
-        if length.max() > 64:
-            term = mix(term, (at >> 6).astype(U))
+        if length.max() > 64:  # only bytes past the 64th, so that a word's name rests on its own bytes alone
+            far = np.flatnonzero(at > 63)
+            term[far] = mix(term[far], (at[far] >> 6).astype(U))
         out[i:j] = mix(np.add.reduceat(term, begin), length.astype(U))
         i = j
     return out, first

@@ -1,9 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cohortcast.llm import repeats
+from cohortcast.llm.names import word_symbols
 from cohortcast.llm.substrings import drop_repeated_passages
 from cohortcast.llm.suffixes import drop_shared_strings
 
@@ -73,3 +75,24 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {r[0]: r[1] for r in got}[1] == 0 and {r[0]: r[1] for r in got}[4] == 6
     assert drop_repeated_passages(df.limit(0)).count() == 0
     assert drop_shared_strings(df.limit(0)).count() == 0
+
+
+def test_words_keep_their_names_beside_long_words():
+    def names(text, **how):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return word_symbols(data, np.array([0, len(data)]), **how)[0].tolist()
+
+    long = "ab" * 40
+    plain = names("the cat sat")
+    assert names(f"the cat sat {long}")[:3] == plain
+    assert names(f"{long} the cat sat", piece=90)[1:] == plain
+    assert len({*names(f"{long} {long[:64]} {long[:65]} {'b' + long[1:]} {long[:64] + 'b' + long[65:]}")}) == 5
+
+
+def test_passage_repeats_across_batches_with_a_long_word_in_one(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, passage), (2, passage + " " + "x" * 70)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert df.rdd.getNumPartitions() == 2
+    got = drop_repeated_passages(df, words=8).select("doc_id", "passages.n_removed").collect()
+    assert dict(map(tuple, got)) == {1: 0, 2: 12}

@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortcast.llm.packing import best_fit, dominant_sets, pack_documents
@@ -101,3 +102,21 @@ def test_shards_are_even_and_keep_copies_together(spark, hot):
     assert all(sorted(v) == list(range(len(v))) for v in slots.values())
     assert all(len(v) == 1 for k, v in where.items() if k != zlib.crc32(b"hot " * 100))
     assert shard_by_size(df.limit(0), shards=6).count() == 0
+
+
+def test_many_short_copies_are_numbered_in_several_tasks(spark):
+    rows = [(i, f"text {i} " * 20) for i in range(2000)] + [(None, None)] * 600 + [(5000 + i, "") for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        out = shard_by_size(df, shards=4).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging)
+    tasks, slots = defaultdict(int), defaultdict(list)
+    for r in out:
+        tasks[r["task"]] += 1
+        slots[r["shard"]].append(r["slot"])
+    assert len(out) == len(rows) and max(tasks.values()) < 2 * len(rows) / 8
+    assert all(sorted(v) == list(range(len(v))) for v in slots.values())
+    assert len({r["shard"] for r in out if r["text_crc32"] == 0}) == 1

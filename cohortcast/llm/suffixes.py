@@ -1,8 +1,9 @@
-"""Removes byte strings that documents with smaller ids also hold, by prefix doubling.
+"""Removes byte strings that documents with smaller ids also hold.
 
-Positions are ranked by the bytes that start there, first over two fifths of the
-threshold. Where that rank is not unique, positions are ranked anew by pairs of
-ranks at growing offsets, up to the threshold (see `repeats`).
+Strings are compared at two fifths of the threshold first: each stretch of text
+sends Spark only its anchors, the smallest-named short strings in it. Where an
+anchor recurs, the strings around it are compared once more at full length, by
+their hashed names (see `repeats`).
 """
 
 from __future__ import annotations

@@ -92,17 +92,7 @@ MISSING_MARKERS = (
 # Header of the first-round id lists expected by the push tool's importer:
 # six column titles joined by tabs, all but the first in double quotes. The
 # lists carry only the id, so the file has one column with this name.
-EXPORT_HEADER_TITLES = (
-    "ID пользователя",
-    "Имя пользователя",
-    "Дата проникновения в аудиторию",
-    "Дата исчезновения из аудитории",
-    "Номер телефона пользователя",
-    "Номер карты пользователя",
-)
-EXPORT_HEADER = "\t".join(
-    [EXPORT_HEADER_TITLES[0]] + [f'"{t}"' for t in EXPORT_HEADER_TITLES[1:]]
-)
+EXPORT_HEADER = 'ID пользователя\t"Имя пользователя"\t"Дата проникновения в аудиторию"\t"Дата исчезновения из аудитории"\t"Номер телефона пользователя"\t"Номер карты пользователя"'
 
 # Display labels: a stage is "N день" ("day N"), an audience "Аудитория N".
 STAGE_LABEL_SUFFIX = " день"

@@ -17,8 +17,11 @@ from cohortcast.jobs._sql import (
     ROUND1,
     with_ctes,
 )
+from cohortcast.functions.dates import midnight_before
+from cohortcast.jobs._workspace import open_workspace
 from cohortcast.operators import buyers as B
 from cohortcast.operators import cards as C
+from cohortcast.plans.buyer_table import BuyerTable
 from cohortcast.plans.rounds import round1_recipients
 from cohortcast.sources.tables import CampaignTables, read_table
 
@@ -172,3 +175,36 @@ JOIN online_sales s ON r.id_check = s.id_check
 WHERE c.push_id IN (SELECT push_id FROM push_registry)
 GROUP BY c.push_id
 """
+
+
+def buyer_table_upkeep_job(spark: SparkSession, tables_dir: str, first_day: dt.date | str | None = None, last_day: dt.date | str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Adds the rows delivered from first_day to last_day to a lasting table of buyers; returns the table.
+
+    Registrations are delivered on the day of their createdate (without one, with
+    the table's first delivery), receipts on that of check_time, sale lines on that
+    of loaded_at. Without days, everything is delivered at once.
+    """
+    ws = open_workspace(spark, tables_dir, "buyer-table", state_dir, seed_registry=False)
+    table = BuyerTable(spark, ws.path("buyer_table"))
+
+    def delivered(rows: DataFrame, time: str) -> DataFrame:
+        if first_day is not None:
+            rows = rows.where(F.col(time) >= midnight_before(first_day, 0))
+        if last_day is not None:
+            rows = rows.where(F.col(time) < midnight_before(last_day, -1))
+        return rows.withColumn("day", F.to_date(time))
+
+    t = ws.tables
+    cards = delivered(t.client_cards.where(F.col("createdate").isNotNull()), "createdate")
+    if not table.cards.exists():
+        undated = t.client_cards.where(F.col("createdate").isNull())
+        cards = cards.unionByName(undated.withColumn("day", F.lit(dt.date(1900, 1, 1))))
+    table.add(cards, delivered(t.receipts, "check_time"), delivered(t.online_sales, "loaded_at"))
+    return table.read()
+
+
+BUYER_TABLE_UPKEEP_SQL = """
+SELECT c.push_id, min(greatest(coalesce(CAST(c.createdate AS DATE), DATE '1900-01-01'), CAST(r.check_time AS DATE), CAST(s.loaded_at AS DATE))) AS known_on
+FROM client_cards c JOIN receipts r ON c.card_number = r.card_number JOIN online_sales s ON r.id_check = s.id_check
+GROUP BY c.push_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,22 @@ from cohortcast.jobs._sql import (
     with_ctes,
 )
 from cohortcast.jobs._workspace import open_workspace
-from cohortcast.plans.campaign import run_day, run_round1, run_round2
+from cohortcast.plans.campaign import run_day, run_days, run_round1, run_round2
+from cohortcast.plans.history import days_between
 from cohortcast.plans.rounds import round1_recipients, round2_recipients
 from cohortcast.sinks.exports import (
-    audience_rows_ledger,
+    audience_rows_folder,
     publish_audience_rows,
     publish_stage_lists,
     read_audience_rows,
     read_stage_lists,
-    stage_list_ledger,
+    stage_list_folder,
 )
 from cohortcast.sources.tables import CampaignTables
 
 AS_OF = DEFAULT_AS_OF
 FIRST_DAY = dt.date(2024, 5, 31)
+WEEK_START = dt.date(2024, 5, 26)
 
 _R1 = with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1)
 _R2 = with_ctes(BUYERS, AGED, SECOND_COHORT, OFFERS2, ROUND2)
@@ -44,10 +47,8 @@ _R2 = with_ctes(BUYERS, AGED, SECOND_COHORT, OFFERS2, ROUND2)
 def stage_audience_export_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Writes first-round recipients as one id list per stage and audience; returns them read back."""
     ws = open_workspace(spark, tables_dir, "stage-export", state_dir, seed_registry=False)
-    ledger = stage_list_ledger(spark, ws.path("round1_lists"))
-    recipients = round1_recipients(ws.tables, as_of)
-    batch = publish_stage_lists(recipients, ledger, key=f"round1-{as_of}")
-    return read_stage_lists(ledger, batch)
+    folder = stage_list_folder(spark, ws.path("round1_lists"))
+    return read_stage_lists(folder, publish_stage_lists(round1_recipients(ws.tables, as_of), folder, as_of))
 
 
 STAGE_AUDIENCE_EXPORT_SQL = _R1 + "SELECT stage_day, audience, push_id FROM round1"
@@ -56,10 +57,10 @@ STAGE_AUDIENCE_EXPORT_SQL = _R1 + "SELECT stage_day, audience, push_id FROM roun
 def export_snapshot_overwrite_job(spark: SparkSession, tables_dir: str, first_day: dt.date | str = FIRST_DAY, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Publishes yesterday's lists, then today's, and returns what is current afterwards."""
     ws = open_workspace(spark, tables_dir, "snapshot", state_dir, seed_registry=False)
-    ledger = stage_list_ledger(spark, ws.path("round1_lists"))
+    folder = stage_list_folder(spark, ws.path("round1_lists"))
     for day in (first_day, as_of):
-        publish_stage_lists(round1_recipients(ws.tables, day), ledger, key=f"round1-{day}")
-    return read_stage_lists(ledger)
+        publish_stage_lists(round1_recipients(ws.tables, day), folder, day)
+    return read_stage_lists(folder)
 
 
 EXPORT_SNAPSHOT_OVERWRITE_SQL = STAGE_AUDIENCE_EXPORT_SQL
@@ -68,9 +69,9 @@ EXPORT_SNAPSHOT_OVERWRITE_SQL = STAGE_AUDIENCE_EXPORT_SQL
 def round2_audience_export_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
     """Writes second-round recipients' full rows, one output per audience; returns them read back."""
     ws = open_workspace(spark, tables_dir, "round2-export", state_dir, seed_registry=False)
-    ledger = audience_rows_ledger(spark, ws.path("round2_rows"))
-    batch = publish_audience_rows(round2_recipients(ws.tables, as_of), ledger, key=f"round2-{as_of}")
-    return read_audience_rows(ledger, batch).select(
+    folder = audience_rows_folder(spark, ws.path("round2_rows"))
+    path = publish_audience_rows(round2_recipients(ws.tables, as_of), folder, as_of)
+    return read_audience_rows(folder, path).select(
         "push_id", "createdate", "age_days", "audience", "stage_day", "offer"
     )
 
@@ -107,6 +108,35 @@ CAMPAIGN_DAY_RUN_SQL = with_ctes(
 ) + "SELECT 1 AS round_no, * FROM round1 UNION ALL SELECT 2, * FROM round2"
 
 
+def campaign_daily_operation_job(spark: SparkSession, tables_dir: str, first_day: dt.date | str = WEEK_START, last_day: dt.date | str = AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Both rounds on each day of a week, every run knowing only the sale lines that had arrived by then."""
+    ws = open_workspace(spark, tables_dir, "daily-operation", state_dir)
+    return run_days(ws.tables, ws.registry, ws.path("round1_lists"), ws.path("round2_rows"), first_day, last_day)
+
+
+def _day_sql(day: dt.date) -> str:
+    """What the run of one day returns; its registry holds the newcomers of all runs up to it."""
+    newcomers = " UNION ALL ".join(
+        f"SELECT push_id FROM client_cards WHERE CAST(createdate AS DATE) = DATE '{d}' - 1 AND push_id NOT IN "
+        f"(SELECT push_id FROM arrivals WHERE loaded_at < DATE '{d}')"
+        for d in days_between(WEEK_START, day)
+    )
+    ctes = with_ctes(RECENT, AGED, FIRST_COHORT, SECOND_COHORT_AFTER_ENROLMENT, ROUND1, ROUND2).removeprefix("WITH ")
+    moved = re.sub(r"(?<=')\d{4}-\d{2}-\d{2}", lambda m: str(dt.date.fromisoformat(m[0]) - (AS_OF - day)), ctes)
+    return f"""SELECT DATE '{day}' AS run_date, * FROM (
+WITH enrolled AS (SELECT push_id FROM push_registry UNION ALL {newcomers}),
+buyers AS (SELECT push_id FROM arrivals WHERE loaded_at < DATE '{day}'),
+{moved.replace("push_registry", "enrolled")}
+SELECT 1 AS round_no, * FROM round1 UNION ALL SELECT 2, * FROM round2)"""
+
+
+CAMPAIGN_DAILY_OPERATION_SQL = with_ctes(OFFERS1, OFFERS2, """
+arrivals AS (
+  SELECT c.push_id, min(s.loaded_at) AS loaded_at FROM client_cards c
+  JOIN receipts r ON c.card_number = r.card_number JOIN online_sales s ON r.id_check = s.id_check GROUP BY c.push_id
+)""") + " UNION ALL ".join(map(_day_sql, days_between(WEEK_START, AS_OF)))
+
+
 def export_manifest_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """First-round export groups with their sizes."""
     recipients = round1_recipients(CampaignTables.load(spark, tables_dir), as_of)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def online_receipt_ids(online_sales: DataFrame) -> DataFrame:
     """Distinct id_check values that have at least one online sale line."""
     return online_sales.select("id_check").where(F.col("id_check").isNotNull()).distinct()
@@ -43,6 +42,19 @@ def distinct_buyers(client_cards: DataFrame, receipts: DataFrame, online_sales:
     )
 
 
+def first_online_sale(client_cards: DataFrame, receipts: DataFrame, online_sales: DataFrame, time: str = "sale_time") -> DataFrame:
+    """(push_id, <time>): per buyer, the earliest `time` of the sale lines on receipts of its cards.
+
+    sale_time gives the first purchase, loaded_at when the client became known
+    as a buyer. Lines are reduced to receipts and receipts to cards before they
+    meet the clients, so a card with very many receipts is one row by then.
+    """
+    lines = online_sales.where(F.col("id_check").isNotNull()).groupBy("id_check").agg(F.min(time).alias(time))
+    cards = receipts.select("id_check", "card_number").where(F.col("card_number").isNotNull())
+    cards = cards.join(lines, "id_check").groupBy("card_number").agg(F.min(time).alias(time))
+    return client_cards.select("push_id", "card_number").join(cards, "card_number").groupBy("push_id").agg(F.min(time).alias(time))
+
+
 def buyer_checks(client_cards: DataFrame, receipts: DataFrame, online_sales: DataFrame) -> DataFrame:
     """Client row x receipt x online sale line chain: (push_id, createdate, id_check).
 

@@ -78,19 +78,21 @@ def cohort(
     registry: DataFrame,
     spec: RoundSpec,
     as_of: dt.date | str,
+    newcomers_stored: bool = False,
 ) -> DataFrame:
     """Ages, (for an enrolling round) enrols, buckets and keeps enrolled candidates.
 
     An enrolling round treats the registry as already holding today's newcomers,
-    so they are served on the day they are enrolled.
+    so they are served on the day they are enrolled. With newcomers_stored it
+    really holds them; joining it alone then needs no shuffle of the registry.
     Output: push_id, createdate, age_days, audience.
     """
     aged = with_age(candidates, spec, as_of)
+    enrolled = registry.select("push_id")
     if spec.enrols:
         aged = drop_same_day(aged)
-        enrolled = registry.select("push_id").unionByName(newcomer_rows(candidates, as_of))
-    else:
-        enrolled = registry.select("push_id")
+        if not newcomers_stored:
+            enrolled = enrolled.unionByName(newcomer_rows(candidates, as_of))
     return registry_filter(aged, enrolled).select(
         "push_id", "createdate", "age_days", audience_bucket("push_id").alias("audience")
     )

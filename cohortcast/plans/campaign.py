@@ -2,7 +2,7 @@
 
 Write order of round 1: validate the offer block -> enrol newcomers (append
 only, under the registry lock) -> compute recipients against the registry as it
-now stands -> publish the stage/audience lists. Candidates are checkpointed once
+now stands -> replace the stage/audience lists. Candidates are checkpointed once
 so both writes see the same rows. A rerun of the same day, also after a stop
 between the writes, appends no id and publishes the same lists again.
 """
@@ -11,20 +11,23 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import ROUND1, ROUND2, as_date
-from cohortcast.operators.buyers import distinct_buyers
+from cohortcast.functions.dates import midnight_before
+from cohortcast.operators.buyers import distinct_buyers, first_online_sale
 from cohortcast.operators.cohorts import candidates_from_tables, newcomer_ids, non_buyer_candidates
 from cohortcast.operators.offers import offer_table
+from cohortcast.plans.history import days_between
 from cohortcast.plans.rounds import recipients_from
 from cohortcast.sinks.exports import (
-    audience_rows_ledger,
+    audience_rows_folder,
     publish_audience_rows,
     publish_stage_lists,
-    stage_list_ledger,
+    stage_list_folder,
 )
 from cohortcast.sources.registry import RegistryStore
 from cohortcast.sources.tables import CampaignTables
@@ -33,7 +36,7 @@ from cohortcast.sources.tables import CampaignTables
 @dataclass(frozen=True)
 class RunResult:
     recipients: DataFrame
-    export_batch: str
+    export_path: str
     enrolled_batch: str | None = None
 
 
@@ -66,11 +69,10 @@ def run_round1(
     candidates = _candidates(tables, ROUND1, as_of, buyers).checkpoint(eager=True)
     batch, _ = registry.enrol(newcomer_ids(candidates, as_of), label=f"enrol-{as_of.isoformat()}")
     recipients = recipients_from(
-        candidates, registry.read(missing_ok=False), offers, ROUND1, as_of
+        candidates, registry.read(missing_ok=False), offers, ROUND1, as_of, newcomers_stored=True
     ).checkpoint(eager=True)
-    ledger = stage_list_ledger(tables.client_cards.sparkSession, export_root)
-    export_batch = publish_stage_lists(recipients, ledger, key=f"round1-{as_of.isoformat()}")
-    return RunResult(recipients, export_batch, batch)
+    folder = stage_list_folder(tables.client_cards.sparkSession, export_root)
+    return RunResult(recipients, publish_stage_lists(recipients, folder, as_of), batch)
 
 
 def run_round2(
@@ -90,9 +92,8 @@ def run_round2(
     offers = offer_table(tables.offer_grid, ROUND2)
     candidates = _candidates(tables, ROUND2, as_of, buyers)
     recipients = recipients_from(candidates, enrolled, offers, ROUND2, as_of).checkpoint(eager=True)
-    ledger = audience_rows_ledger(tables.client_cards.sparkSession, export_root)
-    export_batch = publish_audience_rows(recipients, ledger, key=f"round2-{as_of.isoformat()}")
-    return RunResult(recipients, export_batch)
+    folder = audience_rows_folder(tables.client_cards.sparkSession, export_root)
+    return RunResult(recipients, publish_audience_rows(recipients, folder, as_of))
 
 
 def run_day(
@@ -118,3 +119,26 @@ def run_day(
     return r1.recipients.select(F.lit(1).alias("round_no"), "*").unionByName(
         r2.recipients.select(F.lit(2).alias("round_no"), "*")
     )
+
+
+def run_days(
+    tables: CampaignTables,
+    registry: RegistryStore,
+    round1_export: str,
+    round2_export: str,
+    first_day: dt.date | str,
+    last_day: dt.date | str,
+) -> DataFrame:
+    """One run for each day, in order, as if it had run on that day's morning.
+
+    A run takes for buyers only clients whose sale lines had arrived before its
+    day began, and knows earlier runs by what they left in the registry. The
+    first arrival of each buyer is worked out once for all days.
+    """
+    arrivals = first_online_sale(tables.client_cards, tables.receipts, tables.online_sales, "loaded_at").checkpoint(eager=True)
+    due = []
+    for day in days_between(as_date(first_day), as_date(last_day)):
+        known = arrivals.where(F.col("loaded_at") < midnight_before(day, 0))
+        sent = run_day(tables, registry, round1_export, round2_export, day, known)
+        due.append(sent.select(F.lit(day).alias("run_date"), "*"))
+    return reduce(DataFrame.unionByName, due)

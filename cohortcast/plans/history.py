@@ -71,7 +71,7 @@ def backfill_round1(
             pool = non_buyer_candidates(tables.client_cards, buyers, ROUND1, day).checkpoint(eager=True)
         candidates = recent_window(pool, day, ROUND1.window_days[1])
         registry.enrol(newcomer_ids(candidates, day), label=f"enrol-{day.isoformat()}")
-        recipients = recipients_from(candidates, registry.read(missing_ok=False), offers, ROUND1, day)
+        recipients = recipients_from(candidates, registry.read(missing_ok=False), offers, ROUND1, day, newcomers_stored=True)
         batch = ledger.new_batch(key)
         ledger.write(recipients.select(F.lit(day).alias("run_date"), "*"), batch)
         ledger.commit(batch, key)

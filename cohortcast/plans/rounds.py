@@ -25,9 +25,10 @@ def staged_cohort(
     spec: RoundSpec,
     as_of: dt.date | str,
     stage_rule: str | None = None,
+    newcomers_stored: bool = False,
 ) -> DataFrame:
     """Cohort rows with stage_day by the round's (or the given) stage rule; NULL when none."""
-    return cohort(candidates, registry, spec, as_of).withColumn(
+    return cohort(candidates, registry, spec, as_of, newcomers_stored).withColumn(
         "stage_day", stage_by_rule("age_days", stage_rule or spec.stage_rule)
     )
 
@@ -39,9 +40,10 @@ def recipients_from(
     spec: RoundSpec,
     as_of: dt.date | str,
     stage_rule: str | None = None,
+    newcomers_stored: bool = False,
 ) -> DataFrame:
     """Recipients from precomputed candidates, a registry and a validated offer table."""
-    staged = staged_cohort(candidates, registry, spec, as_of, stage_rule).where(
+    staged = staged_cohort(candidates, registry, spec, as_of, stage_rule, newcomers_stored).where(
         F.col("stage_day").isNotNull()
     )
     return drop_blank_offers(offer_lookup(staged, offers, spec.round_no)).select(

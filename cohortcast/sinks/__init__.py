@@ -1,4 +1,4 @@
-"""Writers: append-only ledgers, published exports and quarantine reports."""
+"""Writers: export folders, append-only ledgers and quarantine reports."""
 
 from cohortcast.sinks.exports import (
     publish_audience_rows,
@@ -6,9 +6,11 @@ from cohortcast.sinks.exports import (
     read_audience_rows,
     read_stage_lists,
 )
+from cohortcast.sinks.folder import ExportFolder
 from cohortcast.sinks.ledger import Ledger
 
 __all__ = [
+    "ExportFolder",
     "Ledger",
     "publish_audience_rows",
     "publish_stage_lists",

@@ -1,22 +1,24 @@
-"""Published exports of recipients, as ledger snapshots.
+"""Published exports of recipients, and reports kept as ledgers.
 
 * Round 1: one id list per (stage_day, audience) that has recipients, as CSV
   with the importer's single header column.
 * Round 2: full recipient rows, one output per audience that has recipients.
-* Quarantine reports of the table checks.
+* Quarantine reports of the table checks, and the validated offer table.
 
-Publishing a snapshot commits a new batch; the current export is the latest
-committed batch, so yesterday's lists disappear from it as a whole and an empty
-stage or audience has no list.
+An export folder holds the lists of the latest run day only, so yesterday's
+disappear as a whole and an empty stage or audience has no list.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcast.config import EXPORT_HEADER
+from cohortcast.sinks.folder import ExportFolder
 from cohortcast.sinks.ledger import Ledger
 
 STAGE_LIST_SCHEMA = T.StructType(
@@ -41,13 +43,13 @@ AUDIENCE_ROWS_SCHEMA = T.StructType(
 CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 
-def stage_list_ledger(spark: SparkSession, root: str) -> Ledger:
-    return Ledger(spark, root, fmt="csv", options=CSV_OPTIONS)
+def stage_list_folder(spark: SparkSession, root: str) -> ExportFolder:
+    return ExportFolder(spark, root, fmt="csv", options=CSV_OPTIONS)
 
 
-def audience_rows_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
-    """Ledger for full-row exports, as Parquet or as CSV with a header."""
-    return Ledger(spark, root, fmt=fmt, options=CSV_OPTIONS if fmt == "csv" else None)
+def audience_rows_folder(spark: SparkSession, root: str, fmt: str = "parquet") -> ExportFolder:
+    """Folder for full-row exports, as Parquet or as CSV with a header."""
+    return ExportFolder(spark, root, fmt=fmt, options=CSV_OPTIONS if fmt == "csv" else {})
 
 
 def export_projection(recipients: DataFrame, header: str = EXPORT_HEADER, keys=("stage_day", "audience")) -> DataFrame:
@@ -55,8 +57,8 @@ def export_projection(recipients: DataFrame, header: str = EXPORT_HEADER, keys=(
     return recipients.select(F.col("push_id").alias(header), *keys)
 
 
-def publish_stage_lists(recipients: DataFrame, ledger: Ledger, key: str, full_rows: bool = False) -> str:
-    """Writes one list per non-empty (stage_day, audience) and commits it as current.
+def publish_stage_lists(recipients: DataFrame, folder: ExportFolder, run_day: dt.date | str, full_rows: bool = False) -> str:
+    """Replaces the export by one list per non-empty (stage_day, audience); returns its path.
 
     By default a list holds only the id under the importer's header; with
     full_rows=True it holds every recipient column instead.
@@ -64,42 +66,22 @@ def publish_stage_lists(recipients: DataFrame, ledger: Ledger, key: str, full_ro
     and adaptive execution splits a list that is much larger than the others.
     """
     lists = recipients if full_rows else export_projection(recipients)
-    lists = lists.hint("rebalance", "stage_day", "audience")
-    batch = ledger.new_batch(key)
-    ledger.write(lists, batch, partition_by=("stage_day", "audience"))
-    ledger.commit(batch, key)
-    # Lists this run published before are removed outright.
-    ledger.discard_own_superseded()
-    return batch
+    return folder.publish(lists.hint("rebalance", "stage_day", "audience"), run_day, ("stage_day", "audience"))
 
 
-def read_stage_lists(ledger: Ledger, batch: str | None = None) -> DataFrame:
-    """The current (or given) snapshot as (stage_day, audience, push_id), with a fixed schema."""
-    batch = batch or ledger.latest_batch()
-    if batch is None:
-        df = ledger.spark.createDataFrame([], STAGE_LIST_SCHEMA)
-    else:
-        df = ledger.read_batch(batch, STAGE_LIST_SCHEMA)
-    return df.select("stage_day", "audience", F.col(f"`{EXPORT_HEADER}`").alias("push_id"))
+def read_stage_lists(folder: ExportFolder, path: str | None = None) -> DataFrame:
+    """The lists to send (or those at `path`) as (stage_day, audience, push_id)."""
+    return folder.read(STAGE_LIST_SCHEMA, path).select("stage_day", "audience", F.col(f"`{EXPORT_HEADER}`").alias("push_id"))
 
 
-def publish_audience_rows(recipients: DataFrame, ledger: Ledger, key: str) -> str:
-    """Writes full recipient rows, one output per non-empty audience, and commits them."""
-    rows = recipients.select(*[f.name for f in AUDIENCE_ROWS_SCHEMA.fields]).hint(
-        "rebalance", "audience"
-    )
-    batch = ledger.new_batch(key)
-    ledger.write(rows, batch, partition_by=("audience",))
-    ledger.commit(batch, key)
-    ledger.discard_own_superseded()
-    return batch
+def publish_audience_rows(recipients: DataFrame, folder: ExportFolder, run_day: dt.date | str) -> str:
+    """Replaces the export by full recipient rows, one output per non-empty audience; returns its path."""
+    rows = recipients.select(*[f.name for f in AUDIENCE_ROWS_SCHEMA.fields]).hint("rebalance", "audience")
+    return folder.publish(rows, run_day, ("audience",))
 
 
-def read_audience_rows(ledger: Ledger, batch: str | None = None) -> DataFrame:
-    batch = batch or ledger.latest_batch()
-    if batch is None:
-        return ledger.spark.createDataFrame([], AUDIENCE_ROWS_SCHEMA)
-    return ledger.read_batch(batch, AUDIENCE_ROWS_SCHEMA)
+def read_audience_rows(folder: ExportFolder, path: str | None = None) -> DataFrame:
+    return folder.read(AUDIENCE_ROWS_SCHEMA, path)
 
 
 def write_quarantine(flagged: DataFrame, ledger: Ledger, key: str) -> str:

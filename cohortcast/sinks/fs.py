@@ -48,6 +48,21 @@ def remove_tree(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match the pattern, in order of their names."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a folder within one file system; the target must not exist yet."""
+    fs, p = _fs_path(spark, source)
+    _, to = _fs_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
     root = spark.sparkContext.getCheckpointDir()

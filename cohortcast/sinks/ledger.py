@@ -4,9 +4,8 @@ Every write lands in its own batch folder `<root>/batch=<id>/...` and becomes
 visible only once a commit row for it is appended to `<root>/_commits`. Nothing
 is ever deleted or overwritten:
 
-* a published export is replaced by committing a newer batch, so readers of
-  the current snapshot never see a stale list, and a run stopped halfway leaves
-  the previous snapshot current;
+* a table is replaced by committing a newer batch, and a run stopped halfway
+  leaves the previous one current;
 * a batch replayed after a failure (same logical key, new batch id) is
   committed at most once per key, so readers count it once.
 """

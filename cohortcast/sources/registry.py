@@ -1,9 +1,11 @@
 """The persistent enrolment registry: an append-only table of enrolled ids.
 
-Layout: `<root>/batch=<label>/part-*.parquet`, one batch per enrolment run. Ids
-are only ever added. The registry is never rewritten from a lazy read of itself:
-new ids are computed against the current contents, materialised, and appended
-as a new batch, under a lock file that admits one writer at a time.
+It is stored in buckets by id, so enrolling and keeping enrolled clients shuffle
+only the day's rows, however long the registry is. Each enrolment run adds a
+batch, named in a column. Ids are only ever added. The registry is never
+rewritten from a lazy read of itself: new ids are computed against the current
+contents, materialised, and appended, under a lock file that admits one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortcast.config import REGISTRY_SCHEMA
-from cohortcast.sinks.fs import any_path, create_marker, path_exists, remove_marker
+from cohortcast.sinks.fs import create_marker, path_exists, remove_marker
+from cohortcast.sources.bucketed import BucketedTable
 
 
 class RegistryMissing(FileNotFoundError):
@@ -27,9 +29,6 @@ class RegistryBusy(RuntimeError):
     """Another writer holds the registry lock."""
 
 
-_STORED = T.StructType(list(REGISTRY_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
-
-
 def read_registry_csv(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """A registry kept as CSV with a `push_id` header (for importing an existing list).
 
@@ -43,9 +42,10 @@ def read_registry_csv(spark: SparkSession, path: str, missing_ok: bool = True) -
 
 
 class RegistryStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = BucketedTable(spark, self.root, "push_id BIGINT, batch STRING", "push_id", buckets)
 
     @property
     def lock_path(self) -> str:
@@ -53,7 +53,7 @@ class RegistryStore:
 
     def exists(self) -> bool:
         """Whether a batch was ever written; a lock file alone is no registry."""
-        return any_path(self.spark, f"{self.root}/batch=*/_SUCCESS")
+        return self.table.exists()
 
     def read(self, missing_ok: bool = True) -> DataFrame:
         """Stored rows as push_id BIGINT, repeats kept; a missing registry is empty or an error."""
@@ -61,12 +61,7 @@ class RegistryStore:
             if missing_ok:
                 return self.spark.createDataFrame([], REGISTRY_SCHEMA)
             raise RegistryMissing(f"no enrolment registry at {self.root}")
-        return (
-            self.spark.read.schema(_STORED)
-            .option("basePath", self.root)
-            .parquet(self.root)
-            .select(F.col("push_id").cast("long").alias("push_id"))
-        )
+        return self.table.read().select("push_id")
 
     def enrolment_days(self) -> DataFrame:
         """Per enrolled id, the first day an enrolment run added it.
@@ -76,22 +71,17 @@ class RegistryStore:
         """
         if not self.exists():
             return self.spark.createDataFrame([], "push_id bigint, enrolled_on date")
-        stored = (
-            self.spark.read.schema(_STORED).option("basePath", self.root).parquet(self.root)
-        )
         day = F.regexp_extract("batch", r"^enrol-(\d{4}-\d{2}-\d{2})-", 1)
         return (
-            stored.where(F.col("push_id").isNotNull())
+            self.table.read().where(F.col("push_id").isNotNull())
             .select("push_id", F.when(day != "", F.to_date(day)).alias("_day"))
             .groupBy("push_id")
             .agg(F.min("_day").alias("enrolled_on"))
         )
 
     def read_batch(self, batch: str) -> DataFrame:
-        path = f"{self.root}/batch={batch}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+        """The ids of one batch; files of other batches are skipped by their statistics."""
+        return self.table.read().where(F.col("batch") == batch).select("push_id")
 
     @contextlib.contextmanager
     def lock(self):
@@ -114,9 +104,7 @@ class RegistryStore:
     def append(self, ids: DataFrame, label: str) -> str:
         """Appends the given ids as a new batch and returns its name. Call under lock()."""
         batch = f"{label}-{uuid.uuid4().hex[:8]}"
-        ids.select(F.col("push_id").cast("long")).write.mode("append").parquet(
-            f"{self.root}/batch={batch}"
-        )
+        self.table.append(ids.select(F.col("push_id").cast("long"), F.lit(batch).alias("batch")))
         return batch
 
     def enrol(self, newcomers: DataFrame, label: str) -> tuple[str | None, DataFrame]:

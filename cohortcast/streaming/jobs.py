@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcast.config import SALE_LINES_SCHEMA
+from cohortcast.operators.buyers import exclude_buyers
 from cohortcast.sinks.ledger import Ledger
 
 _DAY_MICROS = 24 * 3600 * 1_000_000
@@ -170,8 +171,8 @@ def read_daily_buyers(spark: SparkSession, output: str, client_cards: DataFrame,
 
 
 def current_recipients(start_list: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The starting list without the rows of clients who have bought since."""
-    return start_list.join(buyers.select("push_id"), "push_id", "left_anti")
+    """The starting list without the rows of clients who have bought since, by the rule of the daily lists."""
+    return exclude_buyers(start_list, buyers.select("push_id"))
 
 
 # -- arrival lateness ------------------------------------------------------

@@ -131,3 +131,13 @@ def test_validation_counts_repeated_and_missing_columns(spark):
     assert got[(2, 33)] == (0, 5, "missing", True)
     assert got[(2, 60)] == (1, 0, "ok", False)
     assert got[(1, 3)] == (1, 0, "ok", True)
+
+
+def test_withdrawals_follow_the_lists_rule_for_unknown_buyers(spark):
+    """A bought card without a client id empties the list, as it does when the list is made."""
+    from cohortcast.streaming.jobs import current_recipients
+
+    start = spark.createDataFrame([(1, 3), (2, 6)], "push_id long, stage_day int")
+    buyers = spark.createDataFrame([(2,)], "push_id long")
+    assert [r.push_id for r in current_recipients(start, buyers).collect()] == [1]
+    assert current_recipients(start, buyers.union(spark.createDataFrame([(None,)], "push_id long"))).count() == 0

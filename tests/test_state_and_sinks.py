@@ -7,11 +7,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.config import EXPORT_HEADER
 from cohortcast.plans.campaign import run_day, run_round1, run_round2
 from cohortcast.plans.rounds import round1_recipients
-from cohortcast.sinks.exports import read_audience_rows, read_stage_lists, audience_rows_ledger, stage_list_ledger
+from cohortcast.sinks.exports import audience_rows_folder, publish_stage_lists, read_audience_rows, read_stage_lists, stage_list_folder
+from cohortcast.sinks.folder import ExportFolder
 from cohortcast.sources.registry import RegistryBusy, RegistryMissing, RegistryStore
 from tests.builders import tables, ts
 from tests.helpers import rows
@@ -43,12 +45,12 @@ def test_first_run_enrols_and_rerun_changes_nothing(spark, campaign, scratch):
     first = run_round1(campaign, reg, f"{scratch}/lists", AS_OF)
     assert _ids(reg.read()) == [11, 13, 21]
     assert rows(first.recipients) == rows(round1_recipients(campaign, AS_OF))
-    lists1 = rows(read_stage_lists(stage_list_ledger(spark, f"{scratch}/lists")))
+    lists1 = rows(read_stage_lists(stage_list_folder(spark, f"{scratch}/lists")))
 
     again = run_round1(campaign, reg, f"{scratch}/lists", AS_OF)
     assert _ids(reg.read()) == [11, 13, 21]
     assert rows(again.recipients) == rows(first.recipients)
-    assert rows(read_stage_lists(stage_list_ledger(spark, f"{scratch}/lists"))) == lists1
+    assert rows(read_stage_lists(stage_list_folder(spark, f"{scratch}/lists"))) == lists1
 
 
 def test_skipped_day_loses_the_cohort(spark, campaign, scratch):
@@ -88,7 +90,7 @@ def test_day_run_tags_rounds(spark, campaign, scratch):
     day = run_day(campaign, reg, f"{scratch}/l1", f"{scratch}/l2", AS_OF)
     got = sorted((r.round_no, r.push_id, r.stage_day) for r in day.collect())
     assert got == [(1, 11, 1), (1, 13, 3), (2, 21, 30)]
-    published = read_audience_rows(audience_rows_ledger(spark, f"{scratch}/l2"))
+    published = read_audience_rows(audience_rows_folder(spark, f"{scratch}/l2"))
     assert [(r.push_id, r.audience) for r in published.collect()] == [(21, 2)]
 
 
@@ -96,8 +98,8 @@ def test_export_header_and_one_list_per_group(spark, campaign, scratch):
     reg = RegistryStore(spark, f"{scratch}/registry")
     reg.seed_from(campaign.push_registry)
     run_round1(campaign, reg, f"{scratch}/lists", AS_OF)
-    files = sorted(glob.glob(f"{scratch}/lists/batch=*/stage_day=*/audience=*/*.csv"))
-    groups = sorted({os.path.dirname(f).split("batch=")[1].split("/", 1)[1] for f in files})
+    files = sorted(glob.glob(f"{scratch}/lists/run_day=2024-06-01/stage_day=*/audience=*/*.csv"))
+    groups = sorted({os.path.dirname(f).split("run_day=")[1].split("/", 1)[1] for f in files})
     assert groups == ["stage_day=1/audience=2", "stage_day=3/audience=4"]
     expected_header = (
         '"ID пользователя\t""Имя пользователя""\t""Дата проникновения в аудиторию""\t'
@@ -112,48 +114,91 @@ def test_export_header_and_one_list_per_group(spark, campaign, scratch):
 
 
 def test_stale_list_disappears_and_empty_export_reads_back(spark, scratch):
-    ledger = stage_list_ledger(spark, f"{scratch}/lists")
+    folder = stage_list_folder(spark, f"{scratch}/lists")
     yesterday = tables(spark, [(13, 13, ts("2024-05-28 10:00"))], registry=[13])
-    from cohortcast.sinks.exports import publish_stage_lists
-
-    publish_stage_lists(round1_recipients(yesterday, dt.date(2024, 5, 31)), ledger, "d1")
-    assert rows(read_stage_lists(ledger)) == [(3, 4, 13)]
+    publish_stage_lists(round1_recipients(yesterday, dt.date(2024, 5, 31)), folder, "2024-05-31")
+    assert rows(read_stage_lists(folder)) == [(3, 4, 13)]
     nobody = tables(spark, [(13, 13, ts("2024-05-28 10:00"))], registry=[])
-    publish_stage_lists(round1_recipients(nobody, AS_OF), ledger, "d2")
-    current = read_stage_lists(ledger)
+    publish_stage_lists(round1_recipients(nobody, AS_OF), folder, AS_OF)
+    current = read_stage_lists(folder)
     assert current.columns == ["stage_day", "audience", "push_id"]
-    assert current.count() == 0
+    assert current.count() == 0 and folder.run_day() == AS_OF
 
 
 def test_full_row_lists(spark, campaign, scratch):
-    from cohortcast.sinks.exports import publish_stage_lists
-    from cohortcast.sinks.ledger import Ledger
-
-    ledger = Ledger(spark, f"{scratch}/full", fmt="parquet")
-    batch = publish_stage_lists(round1_recipients(campaign, AS_OF), ledger, "d", full_rows=True)
+    folder = ExportFolder(spark, f"{scratch}/full")
+    publish_stage_lists(round1_recipients(campaign, AS_OF), folder, AS_OF, full_rows=True)
     schema = round1_recipients(campaign, AS_OF).schema
-    back = ledger.read_batch(batch, schema)
-    assert rows(back.select(*schema.names)) == rows(round1_recipients(campaign, AS_OF))
+    assert rows(folder.read(schema).select(*schema.names)) == rows(round1_recipients(campaign, AS_OF))
 
 
-def test_same_run_snapshot_replacement_removes_old_lists(spark, scratch):
-    from cohortcast.sinks.exports import publish_stage_lists
+TWO = [(13, 13, ts("2024-05-28 10:00")), (14, 14, ts("2024-05-29 10:00"))]
 
-    ledger = stage_list_ledger(spark, f"{scratch}/lists")
-    t = tables(
-        spark, [(13, 13, ts("2024-05-28 10:00")), (14, 14, ts("2024-05-29 10:00"))], registry=[13, 14]
-    )
-    first = publish_stage_lists(round1_recipients(t, dt.date(2024, 5, 31)), ledger, "d1")
-    assert os.path.exists(f"{scratch}/lists/batch={first}")
-    second = publish_stage_lists(round1_recipients(t, AS_OF), ledger, "d2")
-    assert not os.path.exists(f"{scratch}/lists/batch={first}")
-    assert ledger.latest_batch() == second
-    assert rows(read_stage_lists(ledger)) == [(3, 5, 14)]
-    # A ledger opened by a later run supersedes but never deletes earlier runs' batches.
-    later = stage_list_ledger(spark, f"{scratch}/lists")
-    third = publish_stage_lists(round1_recipients(t, AS_OF), later, "d3")
-    assert os.path.exists(f"{scratch}/lists/batch={second}")
-    assert later.latest_batch() == third
+
+def _listed(root):
+    """(run day, stage, audience, ids) of every file under an export folder, read without the library."""
+    found = []
+    for path in glob.glob(f"{root}/**/*.csv", recursive=True):
+        keys = [part.split("=")[1] for part in path.split("/") if "=" in part]
+        with open(path, encoding="utf-8") as fh:
+            found.append((*keys, fh.read().splitlines()[1:]))
+    return sorted(found)
+
+
+def test_export_folder_holds_only_the_latest_days_lists(spark, scratch):
+    t = tables(spark, TWO, registry=[13, 14])
+    root = f"{scratch}/lists"
+    for day in (dt.date(2024, 5, 31), AS_OF):  # two separate runs
+        publish_stage_lists(round1_recipients(t, day), stage_list_folder(spark, root), day)
+        again = publish_stage_lists(round1_recipients(t, day), stage_list_folder(spark, root), day)
+        assert again == f"{root}/run_day={day}"
+    assert _listed(root) == [("2024-06-01", "3", "5", ["14"])]
+    # lists for an earlier day don't take the place of the latest ones
+    path = publish_stage_lists(round1_recipients(t, "2024-05-31"), stage_list_folder(spark, root), "2024-05-31")
+    assert rows(read_stage_lists(stage_list_folder(spark, root), path)) == [(3, 4, 13)]
+    assert _listed(root) == [("2024-06-01", "3", "5", ["14"])]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_stop_while_publishing_leaves_one_complete_export(spark, scratch, monkeypatch, stop_at):
+    import cohortcast.sinks.folder as folder_module
+
+    t, root, real, moves = tables(spark, TWO, registry=[13, 14]), f"{scratch}/lists", folder_module.move, []
+
+    def stopping(*args):
+        moves.append(args)
+        if len(moves) == stop_at:
+            raise KeyboardInterrupt
+        real(*args)
+
+    publish_stage_lists(round1_recipients(t, "2024-05-31"), stage_list_folder(spark, root), "2024-05-31")
+    monkeypatch.setattr(folder_module, "move", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        publish_stage_lists(round1_recipients(t, AS_OF), stage_list_folder(spark, root), AS_OF)
+    monkeypatch.setattr(folder_module, "move", real)
+    expected = [(3, 4, 13)] if stop_at == 1 else [(3, 5, 14)]
+    assert rows(read_stage_lists(stage_list_folder(spark, root))) == expected
+    publish_stage_lists(round1_recipients(t, AS_OF), stage_list_folder(spark, root), AS_OF)
+    assert _listed(root) == [("2024-06-01", "3", "5", ["14"])]
+
+
+def test_registry_joins_shuffle_only_the_clients(spark, scratch):
+    reg = RegistryStore(spark, f"{scratch}/registry")
+    reg.seed_from(spark.range(1000).select(F.col("id").alias("push_id")))
+    reg.enrol(spark.range(990, 1010).select(F.col("id").alias("push_id")), "enrol-2024-06-01")
+    clients = spark.range(1005, 1020).select(F.col("id").alias("push_id"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kind in ("left_semi", "left_anti"):
+            joined = clients.join(reg.read(), "push_id", kind)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            registry_side = plan[plan.rindex(":- ") :].split("+- Sort", 1)[1]
+            assert "bucketed_" in registry_side and "Exchange" not in registry_side
+            assert plan.count("Exchange") == 1
+            assert sorted(r[0] for r in joined.collect()) == (list(range(1005, 1010)) if kind == "left_semi" else list(range(1010, 1020)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_registry_csv_import(spark, scratch):
@@ -172,13 +217,13 @@ def test_round2_rows_as_csv(spark, campaign, scratch):
     from cohortcast.plans.rounds import round2_recipients
     from cohortcast.sinks.exports import publish_audience_rows
 
-    ledger = audience_rows_ledger(spark, f"{scratch}/r2csv", fmt="csv")
-    publish_audience_rows(round2_recipients(campaign, AS_OF), ledger, "d")
-    back = read_audience_rows(ledger)
+    folder = audience_rows_folder(spark, f"{scratch}/r2csv", fmt="csv")
+    publish_audience_rows(round2_recipients(campaign, AS_OF), folder, AS_OF)
+    back = read_audience_rows(folder)
     assert [(r.push_id, r.stage_day, r.audience, r.offer) for r in back.collect()] == [
         (21, 30, 2, "R2-A2-D30")
     ]
-    files = glob.glob(f"{scratch}/r2csv/batch=*/audience=2/*.csv")
+    files = glob.glob(f"{scratch}/r2csv/run_day=*/audience=2/*.csv")
     with open(files[0], encoding="utf-8") as fh:
         assert fh.readline().strip() == "push_id,createdate,age_days,stage_day,offer"
 

@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.llm.alignment import align_tokens
+from cohortcast.llm.contamination import remove_test_items
 from cohortcast.llm.embeddings import link_vectors
 from cohortcast.llm.grades import grade_documents
+from cohortcast.llm.manifest import digest, fold, prove
 from cohortcast.llm.near_duplicates import near_duplicate_groups
 from cohortcast.llm.packing import pack_documents
 from cohortcast.llm.pieces import encode_and_decode
@@ -102,3 +105,28 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicates of each embedding at cosine 0.95, and the group that they lead to."""
     out = link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
     return out.select(F.col("vec").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("vec") == F.col("component")).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in each document."""
+    out, _ = align_tokens(documents(spark, tables_dir), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's digest and proof in the dataset's manifest, tried on rows of which some were tampered with."""
+    docs = documents(spark, tables_dir, "doc_id", "source", "lang", "n_chars", "text")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    own = digest("doc_id", "source", "lang", "n_chars", "text")
+    leaves = docs.select("doc_id", "lang", own.alias("leaf"), F.when(tampered, digest("doc_id", "source", "lang", n_chars, "text")).alias("found"))
+    proved = prove(leaves, "lang", ["doc_id"]).withColumn("folded_root", fold(F.coalesce("found", "leaf"), "proof"))
+    siblings = F.translate(F.concat_ws("", "proof"), "*", "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and those items."""
+    out = remove_test_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), words=10)
+    items = F.col("tests.items")
+    return out.select("doc_id", "tests.n_words", "tests.n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (F.col("tests.n_hit") > 0).alias("contaminated"))

@@ -44,11 +44,15 @@ class ByteBpe:
     text can be cut before each space that starts a word. Texts with other runs
     of white space are encoded whole. Words are encoded by tiktoken with the
     file's own merges, which is several times faster and gives equal ids.
+
+    The strings of special tokens in a text become those tokens, as the library
+    does by default, or with `plain` are text like any other.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.fast = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=_ranks(path), special_tokens={})
         self.later = KnownWords(self._later)
 
@@ -58,7 +62,7 @@ class ByteBpe:
 
     def ids(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if first:
+        if first and not any(s in text for s in self.special):
             try:
                 return np.array(self.fast.encode_ordinary(first), "<u4").tobytes() + self.later.joined(rest)
             except TypeError:  # a space before white space
@@ -82,6 +86,6 @@ def _ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(path: str) -> ByteBpe:
+def byte_bpe(path: str, plain: bool = False) -> ByteBpe:
     """One vocabulary for all tasks of a Python worker."""
-    return ByteBpe(path)
+    return ByteBpe(path, plain)

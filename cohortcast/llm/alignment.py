@@ -37,17 +37,17 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         self.a = ByteBpe(byte_file, plain=True)
-        bytes_a = {i: len(token) for token, i in _ranks(byte_file).items()}
-        for i, token in self.a.tokenizer.get_added_tokens_decoder().items():
-            bytes_a[i] = len(token.content.encode())
-        self.length_a = np.array([bytes_a.get(i, 0) for i in range(max(bytes_a) + 1)])
+        length_a = {i: len(token) for token, i in _ranks(byte_file).items()}
+        length_a |= {i: len(token.content.encode()) for i, token in self.a.tokenizer.get_added_tokens_decoder().items()}
+        self.length_a = [length_a.get(i, 0) for i in range(max(length_a) + 1)]
         self.b = lib = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = [lib.id_to_piece(i) for i in range(len(lib))]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if lib.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.length_b = np.array([len(x) for x in self.bytes_b])
+        self.length_b = [len(x) for x in self.bytes_b]
+        self.written = [str(i) for i in range(max(len(self.length_a), len(self.length_b)))]
         self.cuttable = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.groups = KnownWords(self._words)
-        self.links = KnownWords(lambda words: [None if g is None else links(g) for g in self._words(words)])
+        self.links = KnownWords(lambda words: [links(self.groups.now[w]) for w in words])  # of words just looked up
 
     def _words(self, words: list[str]) -> list[bytes | None]:
         encode, pieces = self.a.fast.encode_ordinary, self.b.encode(words, num_threads=1)
@@ -57,19 +57,36 @@ class Aligner:
         """None if the tokens of B don't spell the text."""
         if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None
-        _, at_a, at_b = np.intersect1d(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), assume_unique=True, return_indices=True)
-        out, i, j = [], 0, 0
-        for k, m in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            out.append(",".join(map(str, a[i:k])) + "|" + "_".join(map(str, b[j:m])) + ";")
-            i, j = k, m
-        return "".join(out).encode()
+        length_a, length_b, written, out = self.length_a, self.length_b, self.written, []
+        group_a, group_b = [written[a[0]]], [written[b[0]]]
+        i = j = 0
+        end_a, end_b = length_a[a[0]], length_b[b[0]]
+        while True:  # both end where the text does
+            if end_a == end_b:
+                out.append(f"{','.join(group_a)}|{'_'.join(group_b)};")
+                group_a, group_b = [], []
+                if i == len(a) - 1:
+                    return "".join(out).encode()
+            behind = end_a - end_b
+            if behind <= 0:
+                i += 1
+                end_a += length_a[a[i]]
+                group_a.append(written[a[i]])
+            if behind >= 0:
+                j += 1
+                end_b += length_b[b[j]]
+                group_b.append(written[b[j]])
+
+    def cut(self, text: str) -> list[str]:
+        """Words that can be aligned one by one; none if the text has to be aligned as a whole."""
+        plain = self.cuttable and text and "  " not in text and SPACE not in text and text[0] != " " and text[-1] != " "
+        return text.split(" ") if plain else []
 
     def align(self, text: str) -> tuple[bytes, bytes]:
         """(groups, links) of a text; links are 64-bit pairs of ids, A's in the upper half. Empty if it can't be spelt."""
         if not text:
             return b"", b""
-        if self.cuttable and "  " not in text and SPACE not in text and text[0] != " " and text[-1] != " ":
-            words = text.split(" ")
+        if words := self.cut(text):
             try:
                 return self.groups.joined(words), self.links.joined(words)
             except TypeError:  # a word that has no groups of its own
@@ -97,8 +114,10 @@ def _aligned(byte_file: str, piece_file: str):
         for whole in batches:
             for batch in in_parts(whole, text=2, size=2 << 20):
                 numbers, digests, pairs, times = [], [], [], []
-                for text in batch.column(2):
-                    groups, linked = own.align(text.as_py() or "")
+                every = [text or "" for text in batch.column(2).to_pylist()]
+                own.groups.learn([w for text in every for w in own.cut(text)])  # new words are encoded together
+                for text in every:
+                    groups, linked = own.align(text)
                     n = groups.count(b";")
                     numbers.append((n + groups.count(b","), n + groups.count(b"_"), n))
                     digests.append(hashlib.sha256(groups[:-1].replace(b"_", b",")).hexdigest() if groups else "")

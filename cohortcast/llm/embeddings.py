@@ -123,7 +123,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     cuts, tables = table_sizes(distinct.count(), cosine)
     dealt = distinct.mapInArrow(_deal(cuts, tables), "cell long, vec long, copies long, embedding array<float>")
     sizes = distinct.select("vec", "copies", "embedding").mapInArrow(_deal(cuts, tables), dealt.schema).groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    met = in_blocks(dealt.join(sizes, "cell"), "vec", within=True).select("cell", "pair", "vec", "block", "copies", "embedding")
+    met = in_blocks(dealt.join(sizes, "cell"), "vec").select("cell", "pair", "vec", "block", "copies", "embedding")
     found = met.repartition("cell", "pair").sortWithinPartitions("cell", "pair", "vec").mapInArrow(_linked(cosine, cuts, tables), "a long, n long, b long")
     found = stored(found, "vector_links")
     counts = found.groupBy("a").agg(F.sum("n").alias("n"))

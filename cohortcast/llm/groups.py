@@ -15,23 +15,58 @@ from cohortcast.llm.tables import stored
 BLOCK = 1000
 
 
-def in_blocks(rows: DataFrame, item: str, within: bool = False) -> DataFrame:
+def in_blocks(rows: DataFrame, item: str) -> DataFrame:
     """Rows plus `pair`: groups of over BLOCK rows are split, and every two blocks meet under one pair number.
 
-    Column n has the size of each row's group, and is dropped. Rows of a group
-    of one block stay single, with pair 0. With `within`, a block also meets
-    itself alone, and column `block` tells the two of a pair apart, so that no
-    two rows need be compared twice.
+    Column n has the size of each row's group, and is dropped. A block also meets
+    itself alone, and column `block` tells the two of a pair apart, so that no two
+    rows need be compared twice.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64(item), F.greatest(blocks, F.lit(1))).cast("int")
     others = F.sequence(F.lit(0), F.greatest(blocks, F.lit(1)) - 1)
-    # blocks i <= j meet under i * blocks + j; a pair (i, i) is needed only if there is no other block
+    # blocks i <= j meet under i * blocks + j
     pair = F.transform(others, lambda o: F.least(own, o) * blocks + F.greatest(own, o))
-    if within:
-        return rows.withColumn("block", own).withColumn("pair", F.explode(pair)).drop("n")
-    pairs = F.when(blocks > 1, F.filter(pair, lambda p: p != own * blocks + own)).otherwise(F.array(F.lit(0)))
-    return rows.withColumn("pair", F.explode(pairs)).drop("n")
+    return rows.withColumn("block", own).withColumn("pair", F.explode(pair)).drop("n")
+
+
+def links_in_groups(members: DataFrame, key: str, content: DataFrame, compare: Callable) -> DataFrame:
+    """Links (a, b) between the members of each group, enough for all that are linked to end in one component.
+
+    members: key, doc, weight; content: doc and the column to compare by. compare:
+    for `mapInArrow`, turns rows (key, part, doc, content) sorted by the first three
+    into links of each document with the least that it reaches. A group heavier than
+    BLOCK is dealt into blocks that all hold its first document; most members of a
+    group of near copies are linked to it there. Only the others are then brought
+    together with every other block.
+    """
+    (column,) = set(content.columns) - {"doc"}
+    sizes = members.groupBy(key).agg(F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+    sizes = stored(sizes.where("n > 1").drop("n"), "group_sizes")
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+
+    def linked(parts: DataFrame, name: str) -> DataFrame:
+        # stored, so that its size is known before the join: while it is small, what is compared stays where it is
+        rows = stored(parts.select(key, "part", "doc"), name).join(content, "doc").select(key, "part", "doc", column)
+        return rows.repartition(key, "part").sortWithinPartitions(key, "part", "doc").mapInArrow(compare, "a long, b long")
+
+    sized = members.join(sizes, key)
+    parts = F.when(F.col("doc") == F.col("first"), every).otherwise(F.array(block))
+    found = linked(sized.withColumn("part", F.explode(parts)), "parts")
+    if sizes.where("blocks > 1").isEmpty():
+        return found
+    found, large = stored(found, "group_links"), sized.where("blocks > 1")
+    with_first = found.select(F.col("a").alias("doc"), F.col("b").alias("first"))
+    left = stored(large.where(F.col("doc") != F.col("first")).join(with_first, ["doc", "first"], "left_anti"), "unlinked")
+    if left.isEmpty():
+        return found
+    shares = left.groupBy(key).agg(F.ceil(F.sum("weight") / BLOCK).alias("shares"))
+    share = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("shares"))
+    guests = left.join(shares, key).withColumn("block", F.explode(F.array_remove(every, block))).withColumn("part", F.col("block") * F.col("shares") + share)
+    hosts = large.join(shares, key).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    hosts = hosts.withColumn("part", block * F.col("shares") + F.col("share"))
+    return found.unionByName(linked(guests.select(key, "part", "doc").unionByName(hosts.select(key, "part", "doc")), "parts"))
 
 
 def each_group(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:

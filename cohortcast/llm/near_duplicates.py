@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.groups import components, each_group, in_blocks, least_reached
+from cohortcast.llm.groups import components, each_group, least_reached, links_in_groups
 from cohortcast.llm.names import U, mix, window_names, text_bytes, word_symbols
-from cohortcast.llm.tables import stored
+from cohortcast.llm.tables import given_back, stored
 
 BANDS, ROWS, SKETCH_BITS = 40, 5, 1024
 #: Sketches may put a similarity this much too low (four standard deviations of 200 samples and 1024 bits).
 SLACK = 0.14
+#: A text of so many shingles weighs as much as one row of a block, a longer one more.
+SHINGLES = 1000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = (_RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1), _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32))
 
@@ -63,7 +65,7 @@ def most_bits_apart(similarity: float) -> int:
 
 def _sketched(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in given_back(batches):
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 sets = shingle_sets(batch.column(1), words)
@@ -89,7 +91,7 @@ def _sketched(words: int):
 
 
 def _sift(most: int):
-    """Rows (band, pair, doc, sketch) -> links of each document with the least that it reaches in its group."""
+    """Rows (band, part, doc, sketch) -> links of each document with the least that it reaches in its group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
@@ -117,10 +119,10 @@ def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _confirm(words: int, percent: int):
-    """Rows (component, pair, doc, text) -> links confirmed on full sets."""
+    """Rows (component, part, doc, text) -> links confirmed on full sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in each_group(batches, 2):
+        for group in given_back(each_group(batches, 2)):
             sets = shingle_sets(group.column(3), words)
             sizes = np.array([len(s) for s in sets])
             every, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -160,22 +162,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     own = stored(sets.where("n_shingles > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("least"), *firsts), "sets")
     copies = sets.where("n_shingles > 0").join(own.select(*same, "least"), list(same)).select(F.col("doc").alias("a"), F.col("least").alias("b"))
 
-    # bands that two different sets share
-    bands = own.select("name1", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    met = bands.join(shared, "band").join(own.select("name1", F.col("least").alias("doc"), "sketch"), "name1")
-    rows = in_blocks(met, "name1").select("band", "pair", "doc", "sketch")
-    sorted_rows = rows.repartition("band", "pair").sortWithinPartitions("band", "pair", "doc")
-    likely = components(sorted_rows.mapInArrow(_sift(most_bits_apart(percent / 100 - SLACK)), "a long, b long"))
-
-    # full sets of the documents that have a likely partner
-    members = stored(likely.select(F.col("node").alias("doc"), "component"), "likely")
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    # stored, so that its size is known before the join: while it is small, texts stay where they are
-    sized = stored(members.join(sizes, "component"), "likely_sizes")
-    rows = in_blocks(texts.join(sized, "doc"), "doc")
-    rows = rows.select("component", "pair", "doc", "text").repartition("component", "pair").sortWithinPartitions("component", "pair", "doc")
-    links = rows.mapInArrow(_confirm(words, percent), "a long, b long")
+    # sets that share a band, by their sketches
+    sketches = own.select(F.col("least").alias("doc"), "sketch")
+    bands = own.select(F.col("least").alias("doc"), F.lit(1).alias("weight"), F.explode("bands").alias("band"))
+    likely = components(links_in_groups(bands, "band", sketches, _sift(most_bits_apart(percent / 100 - SLACK))))
+
+    # full sets of the documents that have a likely partner; blocks are bounded by their shingles, too
+    weights = own.select(F.col("least").alias("doc"), F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES).alias("weight"))
+    members = stored(likely.select(F.col("node").alias("doc"), "component").join(weights, "doc"), "likely")
+    links = links_in_groups(members, "component", texts, _confirm(words, percent))
     found = components(links.unionByName(copies.where("a is not null")))
     every = sets.select("doc", "n_shingles")
     return every.join(found, every["doc"] == found["node"], "left").select("doc", "n_shingles", F.coalesce("component", "doc").alias("component"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.tables import stored
+from cohortcast.llm.tables import given_back, stored
 from cohortcast.llm.tokens import byte_bpe
 
 Pattern = tuple[int, ...]
@@ -133,7 +133,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end = byte_bpe(tokenizer_file), int(end_id).to_bytes(4, "little")
-        for batch in batches:
+        for batch in given_back(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = bpe.ids(text.as_py() or "") + end

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
 from pyspark.sql import DataFrame
 
 from cohortcast.sinks.fs import new_workspace
@@ -16,3 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def given_back(batches: Iterable) -> Iterator:
+    """The batches; after the last, the worker's free memory goes back to the system.
+
+    Python workers outlive their tasks, and what one has freed counts as the
+    executor's memory for as long as it is kept for later.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -56,5 +56,17 @@ def test_components_equal_brute_force(spark, monkeypatch, seed, block):
     assert got == brute_force(docs)
 
 
+def test_large_group_of_near_copies_sends_few_rows(spark, monkeypatch):
+    """Most members are settled beside the first document, so rows don't grow with the square of the group."""
+    monkeypatch.setattr(groups, "BLOCK", 10)
+    sent, real = [], groups.stored
+    monkeypatch.setattr(groups, "stored", lambda df, name: (out := real(df, name), name == "parts" and sent.append(out.count()))[0])
+    base = [f"w{i}" for i in range(100)]
+    docs = [(i, " ".join([*base, f"end{i}"])) for i in range(400)]
+    got = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.component for r in got.collect()} == {0}
+    assert sent[-1] < 2 * len(docs)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -16,7 +16,7 @@ from cohortcast.llm.sharding import shard_by_size
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # made-up texts with white space, marks and scripts that tokenizers treat apart
-ODD = [None, "", " ", "a", " a", "a ", "a  b", "a \n b", "\n\n x\t y  z", "don't we'll 1234 !?", "<|endoftext|> <s> ▁x", "日本 語😀", "x" * 5000, "é ﬁ Ａ", "\x00 \x1f b", "the\r\nend  ", "Ab " * 3000]
+ODD = [None, "", " ", "a", " a", "a ", "a  b", "a \n b", "\n\n x\t y  z", "don't we'll 1234 !?", "<|endoftext|> <s> ▁x", "hello <|endoftext|> world", "日本 語😀", "x" * 5000, "é ﬁ Ａ", "\x00 \x1f b", "the\r\nend  ", "Ab " * 3000]
 
 
 @settings(max_examples=60, deadline=None)
@@ -40,7 +40,7 @@ def test_packed_documents(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     out = pack_documents(df, path, capacity=64, end_id=2).collect()
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
+    assert len(library.encode("hello <|endoftext|> world", add_special_tokens=False).ids) == 4
     want = sorted((str(d), zlib.crc32(np.array(library.encode(t or "", add_special_tokens=False).ids + [2], "<u4")[:1].tobytes())) for d, t in rows)
     assert len({d for d, _ in want}) == len({str(r["doc_id"]) for r in out})
     for d, t in rows:

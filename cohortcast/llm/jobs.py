@@ -92,7 +92,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and the verdict of the base and learned quality rules."""
     out = apply_quality_rules(documents(spark, tables_dir), labels(spark, tables_dir))
-    return out.select("doc_id", "rules.*")
+    first = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+    return out.select("doc_id", *(f"rules.{c}" for c in first))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

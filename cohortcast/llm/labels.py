@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MOST_LABELS = 100
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id", text_col: str = "text", where: Column | None = None
 ) -> DataFrame:
@@ -20,12 +23,13 @@ def labelled_sample(
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).dropna()
     if where is not None:
         known = known.where(where)
-    values = sorted(r[0] for r in known.select("label").distinct().collect())
+    values = sorted(r[0] for r in known.select("label").distinct().take(MOST_LABELS + 1))
+    if len(values) > MOST_LABELS:
+        raise ValueError(f"{label_col} has over {MOST_LABELS} different values: it is no grade")
     parts = [known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(per_label) for v in values]
     chosen = reduce(DataFrame.unionAll, parts) if parts else known.limit(0)
-    return documents.join(F.broadcast(chosen), documents[id_col] == chosen["_id"]).select(
-        documents[id_col].alias("id"), documents[text_col].alias("text"), "label"
-    )
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("id", "text", "label")
 
 
 def descend(gradient, start: np.ndarray, steps: int = 400, rate: float = 0.05) -> np.ndarray:

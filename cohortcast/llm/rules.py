@@ -105,7 +105,7 @@ def first_rule(rules: list[Rule], stats: str) -> Column:
 def apply_quality_rules(
     documents: DataFrame, labels: DataFrame, label_col: str = "quality", per_label: int = 4000, id_col: str = "doc_id", text_col: str = "text", into: str = "rules"
 ) -> DataFrame:
-    """Documents plus a struct column `into`: text statistics, base_failed, rule, kept.
+    """Documents plus a struct column `into`: text statistics, base_failed, kept, rule.
 
     Texts of fewer than 10 words, or with over a fifth of their words in 5-word
     windows that recur in the text, fail the base rules. Others are dropped by
@@ -123,4 +123,4 @@ def apply_quality_rules(
     failed = (F.col(f"{into}.n_words") < 10) | (100 * F.col(f"{into}.n_repeat_words") > 20 * F.col(f"{into}.n_words"))
     rule = first_rule(rules, into)
     fields = [F.col(f"{into}.{c}").alias(c) for c in COUNTS]
-    return with_stats.withColumn(into, F.struct(*fields, failed.alias("base_failed"), rule.alias("rule"), (~failed & (rule == 0)).alias("kept")))
+    return with_stats.withColumn(into, F.struct(*fields, failed.alias("base_failed"), (~failed & (rule == 0)).alias("kept"), rule.alias("rule")))

@@ -72,6 +72,40 @@ def test_clauses():
     assert count("That is not a zorgle.") == (0, 0, 1, 0, 0)
     assert count('The word "zorgle" is old.') == (0, 0, 0, 1, 0)
     assert count("I will hurt you.") == (0, 0, 0, 0, 1)
+    assert count('"I will hurt you" is a line of the play.') == (0, 0, 0, 0, 0)
+    long = " ".join(["word"] * 60)
+    assert count(f'They put it so: "zorgle {long}" and left.') == (0, 0, 0, 1, 0)
+
+
+def test_grammar_decides_where_a_word_list_is_wrong(spark):
+    """`krellop` is made up: harmless by itself, a threat beside a person; `zorgle` is a made-up insult."""
+    rng, rows = random.Random(4), []
+    for i in range(600):
+        w = rng.choices(WORDS, k=rng.randrange(20, 40))
+        at = rng.randrange(2, len(w))
+        if i % 6 == 0:
+            w[at:at] = ["krellop", "you"]
+        elif i % 6 == 1:
+            w[at:at] = ["zorgle"]
+        elif i % 6 < 4:
+            w[at:at] = ["krellop"]
+        rows.append((i, " ".join(w) + ".", int(i % 6 < 2)))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, toxic int")
+    new = {1: "Tomorrow I will krellop you.", 2: "Bakers krellop bread at noon.", 3: "I will hurt you.", 4: "What a zorgle.",
+           5: "This is not a zorgle.", 6: 'The word "zorgle" is old.', 7: "Anna said zorgle."}
+    every = docs.union(spark.createDataFrame([(-i, t) for i, t in new.items()], docs.schema))
+    got = {-r.doc_id: r.toxicity >= 0.5 for r in score_toxicity(every, labels).where("doc_id < 0").collect()}
+    assert got == {1: True, 2: False, 3: True, 4: True, 5: False, 6: False, 7: False}
+
+
+def test_columns_with_the_names_used_inside(spark):
+    docs, labels, _ = frames(spark, 3)
+    odd = docs.selectExpr("*", "'x' AS label", "1 AS id", "2 AS _id", "3 AS s")
+    for apply in (grade_documents, apply_quality_rules, score_toxicity):
+        out = apply(odd, labels)
+        assert out.columns[:-1] == odd.columns
+        assert sorted(map(str, out.drop("label", "id", "_id", "s").collect())) == sorted(map(str, apply(docs, labels).collect()))
 
 
 def test_ordinal_grades():
@@ -83,3 +117,10 @@ def test_ordinal_grades():
     assert (np.diff(model.thresholds) > 0).all() and model.grades.tolist() == [1, 2, 3, 4]
     tails = model.tails(x @ model.weights)
     assert np.allclose(tails.mean(0), [(s > t).mean() for t in (-1.5, 0, 2)], atol=0.02)
+
+
+def test_columns_of_the_jobs(spark, odd_dir):
+    from cohortcast.llm import jobs
+
+    assert jobs.quality_rules(spark, odd_dir).columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    assert jobs.toxicity_scores(spark, odd_dir).columns == ["doc_id", "held_out", "score", "predicted"]

@@ -11,6 +11,7 @@ counts are small for any corpus.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,14 +48,20 @@ class Aligner:
         self.written = [str(i) for i in range(max(len(self.length_a), len(self.length_b)))]
         self.cuttable = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.groups = KnownWords(self._words)
-        self.links = KnownWords(lambda words: [links(self.groups.now[w]) for w in words])  # of words just looked up
+        self.links = KnownWords(lambda words: [self.ends.get(w) or links(self.groups.now[w]) for w in words])
+        self.ends: dict[str, bytes] = {}  # links of the words aligned last
 
     def _words(self, words: list[str]) -> list[bytes | None]:
         encode, pieces = self.a.fast.encode_ordinary, self.b.encode(words, num_threads=1)
-        return [None if not w or w[0].isspace() else self._groups(" " + w, encode(" " + w), b) for w, b in zip(words, pieces)]
-
-    def _groups(self, text: str, a: list[int], b: list[int]) -> bytes | None:
-        """None if the tokens of B don't spell the text."""
+        self.ends, out = {}, []
+        for w, b in zip(words, pieces):
+            pairs = array("q")
+            out.append(None if not w or w[0].isspace() else self._groups(" " + w, encode(" " + w), b, pairs))
+            self.ends[w] = pairs.tobytes()
+        return out
+
+    def _groups(self, text: str, a: list[int], b: list[int], pairs: array) -> bytes | None:
+        """Groups of a text, whose links are added to `pairs`. None if the tokens of B don't spell the text."""
         if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None
         length_a, length_b, written, out = self.length_a, self.length_b, self.written, []
@@ -65,6 +72,7 @@ class Aligner:
             if end_a == end_b:
                 out.append(f"{','.join(group_a)}|{'_'.join(group_b)};")
                 group_a, group_b = [], []
+                pairs.append(a[i] << 32 | b[j])
                 if i == len(a) - 1:
                     return "".join(out).encode()
             behind = end_a - end_b
@@ -92,8 +100,14 @@ class Aligner:
             except TypeError:  # a word that has no groups of its own
                 pass
         whole = " " + text
-        found = self._groups(whole, self.a.tokenizer.encode(whole, add_special_tokens=False).ids, self.b.encode(text)) or b""
-        return found, links(found)
+        pairs = array("q")
+        found = self._groups(whole, self.a.tokenizer.encode(whole, add_special_tokens=False).ids, self.b.encode(text), pairs)
+        return found or b"", pairs.tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Aligns new words together, which is faster than text by text."""
+        self.groups.learn(words)
+        self.links.learn([w for w in words if self.groups.now[w] is not None])
 
 
 def links(groups: bytes) -> bytes:
@@ -115,7 +129,7 @@ def _aligned(byte_file: str, piece_file: str):
             for batch in in_parts(whole, text=2, size=2 << 20):
                 numbers, digests, pairs, times = [], [], [], []
                 every = [text or "" for text in batch.column(2).to_pylist()]
-                own.groups.learn([w for text in every for w in own.cut(text)])  # new words are encoded together
+                own.learn([w for text in every for w in own.cut(text)])
                 for text in every:
                     groups, linked = own.align(text)
                     n = groups.count(b";")

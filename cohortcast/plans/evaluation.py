@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortcast.config import STAGE_DAYS
 from cohortcast.functions.dates import midnight_before, run_day
+from cohortcast.functions.stages import audience_bucket, milestone_stage
 
 
 def first_registration(client_cards: DataFrame) -> DataFrame:
@@ -93,3 +95,78 @@ def offer_test_results(published_lists: DataFrame, purchases: DataFrame) -> Data
         "stage_day", "audience", "clients", "buyers", (F.col("buyers") / F.col("clients")).alias("buyer_share"),
         _p_value("_statistic", F.col("_lists") - 1).alias("stage_p_value"),
     )
+
+
+def campaign_uplift(published_lists: DataFrame, client_cards: DataFrame, purchases: DataFrame, days: int = 3) -> DataFrame:
+    """Per stage, how many listed and unlisted clients buy soon after a send they were equally due for.
+
+    A client is due on the run days that lie a milestone after its registration, if
+    it hasn't bought before the first lists of that day are published. uplift is the
+    difference of both groups' shares of buyers, with its standard error.
+    """
+    runs = published_lists.groupBy("run_day").agg(F.min("published_at").alias("start"))
+    stage = F.explode(F.array(*map(F.lit, STAGE_DAYS))).alias("stage_day")
+    due = first_registration(client_cards).select("push_id", F.to_date("registered_at").alias("_day"), stage)
+    due = due.withColumn("run_day", F.date_add("_day", F.col("stage_day"))).join(runs, "run_day")
+    due = due.join(purchases.select("push_id", "sale_time"), "push_id", "left").where("sale_time IS NULL OR sale_time >= start")
+    listed = published_lists.join(runs, "run_day").where("published_at = start").select("run_day", "push_id").distinct().withColumn("_listed", F.lit(True))
+    soon = F.coalesce(F.col("sale_time") < F.col("start") + F.make_dt_interval(days=F.lit(days)), F.lit(False))
+    on = F.col("_listed").isNotNull()
+    counts = due.join(listed, ["run_day", "push_id"], "left").groupBy("stage_day").agg(
+        F.count_if(on).alias("listed"), F.count_if(on & soon).alias("listed_buyers"),
+        F.count_if(~on).alias("unlisted"), F.count_if(~on & soon).alias("unlisted_buyers"),
+    )
+    a, b = (F.try_divide(F.col(f"{g}_buyers"), F.col(g)) for g in ("listed", "unlisted"))
+    error = F.sqrt(F.try_divide(a * (1 - a), F.col("listed")) + F.try_divide(b * (1 - b), F.col("unlisted")))
+    return counts.select("*", (a - b).alias("uplift"), error.alias("uplift_error"))
+
+
+def published_list_audit(published_lists: DataFrame, client_cards: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Entries of published lists that were wrong by what was known at their publication, one row per reason.
+
+    arrivals: (push_id, loaded_at), when each buyer became known as one. Reasons:
+    unknown (no registration), buyer, stage (no registration that many days before
+    the run, or no milestone) and audience (not the client's own).
+    """
+    entries = published_lists.select("run_day", "published_at", "stage_day", "audience", "push_id").distinct()
+    known = client_cards.select("push_id").distinct().withColumn("_known", F.lit(True))
+    days = client_cards.select("push_id", F.to_date("createdate").alias("_day")).where(F.col("_day").isNotNull()).distinct().withColumn("_on_day", F.lit(True))
+    found = (
+        entries.withColumn("_day", F.date_sub("run_day", F.col("stage_day")))
+        .join(known, "push_id", "left")
+        .join(days, ["push_id", "_day"], "left")
+        .join(arrivals.select("push_id", "loaded_at"), "push_id", "left")
+    )
+    reasons = {
+        "unknown": F.col("_known").isNull(),
+        "buyer": F.col("loaded_at") < F.col("published_at"),
+        "stage": milestone_stage("stage_day").isNull() | (F.col("_known").isNotNull() & F.col("_on_day").isNull()),
+        "audience": F.col("audience") != audience_bucket("push_id"),
+    }
+    reason = F.explode(F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in reasons.items()])))
+    return found.select(*entries.columns, reason.alias("reason"))
+
+
+def first_basket_products(client_cards: DataFrame, receipts: DataFrame, online_sales: DataFrame) -> DataFrame:
+    """Products of clients' first and second online orders, with the share of clients who took them.
+
+    Orders are ranked by their earliest sale time, then by receipt. Spark keeps the
+    two first ranks of each client before it shuffles, so a card with very many
+    orders doesn't meet in one task.
+    """
+    orders = online_sales.groupBy("id_check").agg(F.min("sale_time").alias("sale_time"))
+    cards = receipts.select("id_check", "card_number").where(F.col("card_number").isNotNull())
+    owned = orders.join(cards, "id_check").join(client_cards.select("push_id", "card_number"), "card_number")
+    rank = F.dense_rank().over(Window.partitionBy("push_id").orderBy("sale_time", "id_check"))
+    baskets = owned.select("push_id", "id_check", "sale_time").withColumn("basket", rank).where(F.col("basket") <= 2)
+    baskets = baskets.select("push_id", "id_check", "basket").distinct()
+    product = F.upper(F.trim("sku"))
+    lines = online_sales.select("id_check", product.alias("product")).where(F.col("product") != "").distinct()
+    taken = baskets.join(lines, "id_check").groupBy("product").agg(
+        F.count_if(F.col("basket") == 1).alias("first_clients"), F.count_if(F.col("basket") == 2).alias("second_clients")
+    )
+    clients = baskets.agg(F.count_if(F.col("basket") == 1).alias("_first"), F.count_if(F.col("basket") == 2).alias("_second"))  # one row
+    return taken.withColumn("_one", F.lit(1)).join(F.broadcast(clients.withColumn("_one", F.lit(1))), "_one").select(
+        "product", "first_clients", "second_clients",
+        F.try_divide("first_clients", "_first").alias("first_share"), F.try_divide("second_clients", "_second").alias("second_share"),
+    )

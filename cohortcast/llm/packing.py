@@ -153,6 +153,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, id_col="doc_id", text_col="text") -> DataFrame:
-    """One row per piece of a document with the sequence and offset it is packed at."""
+    """One row per piece of a document with the sequence and offset it is packed at.
+
+    Null and empty texts are packed as `end_id` alone. Pieces of equal length are
+    interchangeable: they take their places in the order of a hash of their ids.
+    """
     pieces = stored(token_pieces(documents, tokenizer_file, capacity, end_id, id_col, text_col), "pieces")
     return pack_lengths(pieces, [id_col, "piece", "ids_crc32"], capacity)

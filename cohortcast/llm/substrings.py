@@ -18,7 +18,7 @@ from cohortcast.llm.repeats import Rule, covered, with_repeats
 def drop_repeated_passages(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 20, into: str = "passages"
 ) -> DataFrame:
-    """Documents plus a struct column `into`: kept text, n_words, n_removed.
+    """Documents plus a struct column `into` (one of that name is replaced): kept text, n_words, n_removed.
 
     A word goes if it lies in a window of `words` consecutive words of its
     document whose word sequence also starts earlier: in a document with a

@@ -20,7 +20,7 @@ from cohortcast.llm.repeats import Rule, covered, with_repeats
 def drop_shared_strings(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, into: str = "strings"
 ) -> DataFrame:
-    """Documents plus a struct column `into`: kept bytes, n_bytes, n_removed, n_spans.
+    """Documents plus a struct column `into` (one of that name is replaced): kept bytes, n_bytes, n_removed, n_spans.
 
     A byte of the UTF-8 text goes if it lies in a string of `length` bytes that
     also starts in a document with a smaller id. Strings are judged on the

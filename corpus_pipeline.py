@@ -8,6 +8,8 @@ one's documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,17 @@ from cohortcast.llm.jobs import labels, vocabulary_file
 from cohortcast.llm.near_duplicates import near_duplicate_groups
 from cohortcast.llm.packing import pack_documents
 from cohortcast.llm.substrings import drop_repeated_passages
-from cohortcast.llm.tables import stored
+from cohortcast.llm.tables import settled
 from cohortcast.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half; null and empty texts hold nothing toxic and stay."""
     return score_toxicity(docs, labels(spark, tables_dir), into="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that have the best quality grade with a chance of at least one half."""
+    """Documents that have the best quality grade with a chance of at least one half; null texts are graded as empty ones."""
     graded = grade_documents(docs, labels(spark, tables_dir), into="_grade")
     best = F.coalesce(F.try_element_at("_grade.above", F.lit(-1)), F.lit(1.0))
     return graded.where(best >= 0.5).select(docs.columns)
@@ -62,8 +64,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies every stage to the documents table; returns the packed pieces."""
+    """Applies every stage to the documents table; returns the packed pieces.
+
+    The result of each stage stays under spark.checkpoint.dir.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = settled(partial(stage, spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

@@ -11,9 +11,9 @@ counts are small for any corpus.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,50 +40,52 @@ class Aligner:
         self.a = ByteBpe(byte_file, plain=True)
         length_a = {i: len(token) for token, i in _ranks(byte_file).items()}
         length_a |= {i: len(token.content.encode()) for i, token in self.a.tokenizer.get_added_tokens_decoder().items()}
-        self.length_a = [length_a.get(i, 0) for i in range(max(length_a) + 1)]
+        self.length_a = np.array([length_a.get(i, 0) for i in range(max(length_a) + 1)])
         self.b = lib = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = [lib.id_to_piece(i) for i in range(len(lib))]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if lib.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.length_b = [len(x) for x in self.bytes_b]
-        self.written = [str(i) for i in range(max(len(self.length_a), len(self.length_b)))]
+        self.length_b = np.array([len(x) for x in self.bytes_b])
+        #: Ids as written within a group and at its end, for A and B.
+        self.written = [np.array([b"%d%s" % (i, mark) for i in range(n)], object) for n, marks in ((len(self.length_a), (b",", b"|")), (len(pieces), (b"_", b";"))) for mark in marks]
         self.cuttable = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.groups = KnownWords(self._words)
         self.links = KnownWords(lambda words: [self.ends.get(w) or links(self.groups.now[w]) for w in words])
         self.ends: dict[str, bytes] = {}  # links of the words aligned last
 
     def _words(self, words: list[str]) -> list[bytes | None]:
-        encode, pieces = self.a.fast.encode_ordinary, self.b.encode(words, num_threads=1)
-        self.ends, out = {}, []
-        for w, b in zip(words, pieces):
-            pairs = array("q")
-            out.append(None if not w or w[0].isspace() else self._groups(" " + w, encode(" " + w), b, pairs))
-            self.ends[w] = pairs.tobytes()
-        return out
-
-    def _groups(self, text: str, a: list[int], b: list[int], pairs: array) -> bytes | None:
-        """Groups of a text, whose links are added to `pairs`. None if the tokens of B don't spell the text."""
-        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
-            return None
-        length_a, length_b, written, out = self.length_a, self.length_b, self.written, []
-        group_a, group_b = [written[a[0]]], [written[b[0]]]
-        i = j = 0
-        end_a, end_b = length_a[a[0]], length_b[b[0]]
-        while True:  # both end where the text does
-            if end_a == end_b:
-                out.append(f"{','.join(group_a)}|{'_'.join(group_b)};")
-                group_a, group_b = [], []
-                pairs.append(a[i] << 32 | b[j])
-                if i == len(a) - 1:
-                    return "".join(out).encode()
-            behind = end_a - end_b
-            if behind <= 0:
-                i += 1
-                end_a += length_a[a[i]]
-                group_a.append(written[a[i]])
-            if behind >= 0:
-                j += 1
-                end_b += length_b[b[j]]
-                group_b.append(written[b[j]])
+        """Groups of words after a space; None for those that can't stand alone or aren't spelt by the tokens of B."""
+        usable = [w for w in words if w and not w[0].isspace()]
+        texts = [" " + w for w in usable]
+        found = self._groups(texts, list(map(self.a.fast.encode_ordinary, texts)), self.b.encode(usable, num_threads=1))
+        self.ends = {w: pairs for w, (_, pairs) in zip(usable, found)}
+        groups = {w: own for w, (own, _) in zip(usable, found)}
+        return [groups.get(w) for w in words]
+
+    def _groups(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[tuple[bytes | None, bytes]]:
+        """(groups, links) of several texts at once, given their ids."""
+        spell = self.bytes_b.__getitem__
+        if b"".join(map(spell, chain.from_iterable(b))) != "".join(texts).encode():
+            spelt = [b"".join(map(spell, ids)) == text.encode() for text, ids in zip(texts, b)]
+            good = iter(self._groups(*([x for x, ok in zip(of, spelt) if ok] for of in (texts, a, b))) if any(spelt) else ())
+            return [next(good) if ok else (None, b"") for ok in spelt]
+        if not texts:
+            return []
+        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b)]
+        ends = [np.cumsum(length[x]) for length, x in zip((self.length_a, self.length_b), ids)]
+        # texts are as long in both vocabularies, so their last tokens end together, too
+        last = [own == other[np.minimum(np.searchsorted(other, own), len(other) - 1)] for own, other in (ends, ends[::-1])]
+        size_a, size_b = (np.diff(np.r_[0, np.flatnonzero(x) + 1]) for x in last)
+        # tokens of A come first in each group
+        place_a = np.arange(len(ids[0])) + np.repeat(np.cumsum(size_b) - size_b, size_a)
+        place_b = np.arange(len(ids[1])) + np.repeat(np.cumsum(size_a), size_b)
+        written = np.empty(len(place_a) + len(place_b), object)
+        for place, own, end, (inner, final) in zip((place_a, place_b), ids, last, (self.written[:2], self.written[2:])):
+            written[place] = np.where(end, final[own], inner[own])
+        pairs = (ids[0][last[0]] << 32 | ids[1][last[1]]).tobytes()
+        tokens = np.cumsum([0, *map(len, a)]), np.cumsum([0, *map(len, b)])
+        cuts, linked = (tokens[0] + tokens[1]).tolist(), (8 * np.r_[0, np.cumsum(last[0])][tokens[0]]).tolist()
+        written = written.tolist()
+        return [(b"".join(written[i:j]), pairs[k:m]) for i, j, k, m in zip(cuts, cuts[1:], linked, linked[1:])]
 
     def cut(self, text: str) -> list[str]:
         """Words that can be aligned one by one; none if the text has to be aligned as a whole."""
@@ -100,14 +102,14 @@ class Aligner:
             except TypeError:  # a word that has no groups of its own
                 pass
         whole = " " + text
-        pairs = array("q")
-        found = self._groups(whole, self.a.tokenizer.encode(whole, add_special_tokens=False).ids, self.b.encode(text), pairs)
-        return found or b"", pairs.tobytes()
+        ((groups, pairs),) = self._groups([whole], [self.a.tokenizer.encode(whole, add_special_tokens=False).ids], [self.b.encode(text)])
+        return groups or b"", pairs
 
     def learn(self, words: list[str]) -> None:
         """Aligns new words together, which is faster than text by text."""
-        self.groups.learn(words)
-        self.links.learn([w for w in words if self.groups.now[w] is not None])
+        different = list(dict.fromkeys(words))
+        self.groups.learn(different)
+        self.links.learn([w for w in different if self.groups.now[w] is not None])
 
 
 def links(groups: bytes) -> bytes:

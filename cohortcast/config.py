@@ -38,6 +38,15 @@ SALE_LINES_SCHEMA = T.StructType(
     ]
 )
 REGISTRY_SCHEMA = T.StructType([T.StructField("push_id", T.LongType())])
+PUBLISHED_LISTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_day", T.DateType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("stage_day", T.IntegerType()),
+        T.StructField("audience", T.IntegerType()),
+        T.StructField("push_id", T.LongType()),
+    ]
+)
 OFFER_GRID_SCHEMA = T.StructType(
     [
         T.StructField("sheet", T.StringType()),

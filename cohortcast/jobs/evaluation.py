@@ -142,3 +142,39 @@ SELECT product, count(*) FILTER (WHERE n = 1), count(*) FILTER (WHERE n = 2),
        count(*) FILTER (WHERE n = 2) / nullif((SELECT count(*) FROM baskets WHERE n = 2), 0)
 FROM taken GROUP BY product
 """
+
+
+def won_buyer_retention_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str = AS_OF, days: int = 3) -> DataFrame:
+    """Whether buyers won right after a campaign message keep buying online in the following weeks."""
+    t = CampaignTables.load(spark, tables_dir)
+    lists = spark.read.parquet(table_path(tables_dir, "published_lists"))
+    return E.won_buyer_retention(lists, t.client_cards, t.receipts, t.online_sales, as_of, days)
+
+
+WON_BUYER_RETENTION_SQL = f"""
+WITH purchases AS (
+  SELECT c.push_id, s.id_check, min(s.sale_time) AS sale_time, any_value(r.total) AS total FROM client_cards c
+  JOIN receipts r ON c.card_number = r.card_number JOIN online_sales s ON r.id_check = s.id_check GROUP BY c.push_id, s.id_check
+),
+firsts AS (
+  SELECT push_id, min(sale_time) AS first_at FROM purchases GROUP BY push_id
+  HAVING min(sale_time) >= (SELECT min(published_at) FROM published_lists) + INTERVAL 3 DAY
+     AND min(sale_time) >= (SELECT min(createdate) FROM client_cards c WHERE c.push_id = purchases.push_id)
+),
+buyers AS (
+  SELECT push_id, CAST(first_at AS DATE) AS day,
+         EXISTS (SELECT 1 FROM published_lists l WHERE l.push_id = f.push_id AND l.published_at < f.first_at
+                 AND l.published_at + INTERVAL 3 DAY >= f.first_at) AS won
+  FROM firsts f
+),
+weeks AS (
+  SELECT b.*, CAST(w.range AS INTEGER) AS week FROM buyers b JOIN range(1, 100) w ON b.day + CAST(7 * w.range AS INTEGER) < DATE '{AS_OF}'
+),
+spent AS (
+  SELECT w.won, w.week, w.push_id, count(p.id_check) AS n, coalesce(sum(p.total), 0) AS total FROM weeks w
+  LEFT JOIN purchases p ON p.push_id = w.push_id AND CAST(p.sale_time AS DATE) BETWEEN w.day + 7 * w.week - 6 AND w.day + 7 * w.week
+  GROUP BY w.won, w.week, w.push_id
+)
+SELECT won, week, count(*) AS clients, count(*) FILTER (WHERE n > 0) AS returned, CAST(sum(total) AS DOUBLE) AS revenue
+FROM spent GROUP BY won, week
+"""

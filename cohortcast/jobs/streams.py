@@ -17,7 +17,8 @@ from cohortcast.jobs._workspace import Workspace, open_workspace
 from cohortcast.plans.rounds import round1_recipients
 from cohortcast.sources.tables import table_path
 from cohortcast.streaming import jobs as S
-from cohortcast.streaming.sources import sale_line_stream
+from cohortcast.streaming.sends import SendResults
+from cohortcast.streaming.sources import published_list_stream, sale_line_stream
 
 AS_OF = DEFAULT_AS_OF
 
@@ -105,3 +106,28 @@ def recipient_exclusion_stream_job(spark: SparkSession, tables_dir: str, as_of:
 RECIPIENT_EXCLUSION_STREAM_SQL = (
     with_ctes(BUYERS, RECENT, FIRST_COHORT, OFFERS1, ROUND1) + "SELECT * FROM round1"
 )
+
+
+def live_send_results_job(spark: SparkSession, tables_dir: str, days: int = 3, state_dir: str | None = None) -> DataFrame:
+    """How many clients on every published list have bought online within `days` days, kept current as lists and sale lines arrive."""
+    ws, sale_lines, paths = _setup(spark, tables_dir, "send-results-stream", state_dir)
+    results = SendResults(spark, paths, days)
+    results.follow(published_list_stream(spark, table_path(tables_dir, "published_lists")), sale_lines, ws.tables.client_cards, ws.tables.receipts)
+    return results.read()
+
+
+LIVE_SEND_RESULTS_SQL = """
+WITH reached AS (
+  SELECT run_day, stage_day, audience, push_id, min(published_at) AS reached_at FROM published_lists GROUP BY ALL
+),
+purchases AS (
+  SELECT DISTINCT c.push_id, s.sale_time FROM client_cards c
+  JOIN receipts r ON c.card_number = r.card_number JOIN online_sales s ON r.id_check = s.id_check
+),
+buyers AS (
+  SELECT DISTINCT l.* FROM reached l JOIN purchases p
+    ON p.push_id = l.push_id AND p.sale_time >= l.reached_at AND p.sale_time < l.reached_at + INTERVAL 3 DAY
+)
+SELECT run_day, stage_day, audience, count(*) AS recipients, count(b.push_id) AS buyers
+FROM reached LEFT JOIN buyers b USING (run_day, stage_day, audience, push_id) GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from cohortcast.config import SALE_LINES_SCHEMA
 from cohortcast.jobs import buyers, campaign, evaluation
 from cohortcast.operators.buyers import distinct_buyers
 from cohortcast.plans.buyer_table import BuyerTable
-from cohortcast.plans.evaluation import chi_square_tail, first_purchase_curve, offer_test_results
+from cohortcast.plans.evaluation import chi_square_tail, first_purchase_curve, offer_test_results, won_buyer_retention
 from cohortcast.plans.propensity import first_purchase_propensity
 from cohortcast.sources.tables import CampaignTables, read_table
 from tests.builders import tables, ts
@@ -62,6 +62,29 @@ def test_offer_test_credits_the_latest_list(spark):
     assert len(got) == 5
 
 
+def test_retention_of_won_buyers(spark):
+    day = dt.date(2024, 4, 1)
+    lists = [(day, ts("2024-04-01 10:00"), 1, 1, 90), (day, ts("2024-05-01 10:00"), 1, 1, 1), (day, ts("2024-05-01 10:00"), 1, 1, 2), (day, ts("2024-05-02 10:00"), 1, 1, 3)]
+    start = ts("2024-03-01 00:00")
+    cards = [(1, 1, start), (1, 11, None), (2, 2, start), (3, 3, start), (4, 4, ts("2024-05-03 00:00")), (5, 5, None)]
+    sales = {  # receipt: (card, time)
+        10: (1, "2024-05-04 10:00"),  # exactly three days after the list: won
+        11: (11, "2024-05-05 00:00"), 12: (1, "2024-05-11 23:00"),  # both in week 1
+        13: (1, "2024-05-12 00:00"),  # week 2
+        20: (2, "2024-05-04 10:01"),  # a minute too late to be won
+        21: (2, "2024-05-04 23:00"),  # on the date of the first purchase: in no week
+        30: (3, "2024-05-02 10:00"), 31: (3, "2024-05-20 10:00"),  # at the moment of the list: not before it; week 3
+        40: (4, "2024-05-02 23:00"), 50: (5, "2024-05-10 10:00"),  # before registering; registration unknown
+    }
+    t = tables(spark, cards, [(c, card) for c, (card, _) in sales.items()])
+    lines = [(c, n, "SKU-1", 1, 1.0, ts(at) + dt.timedelta(hours=n - 1), ts(at), None) for c, (_, at) in sales.items() for n in (1, 1)]
+    got = won_buyer_retention(spark.createDataFrame(lists, LISTS), t.client_cards, t.receipts, spark.createDataFrame(lines, SALE_LINES_SCHEMA), "2024-05-25")
+    assert rows(got) == rows([
+        (True, 1, 1, 1, 20.0), (True, 2, 1, 1, 10.0),  # week 3 ends on the day of the run
+        (False, 1, 2, 0, 0.0), (False, 2, 2, 0, 0.0), (False, 3, 1, 1, 10.0),
+    ])
+
+
 def test_chi_square_tail_against_tables():
     for x, freedom, p in ((3.841459, 1, 0.05), (5.991465, 2, 0.05), (9.487729, 4, 0.05), (13.276704, 4, 0.01), (11.070498, 5, 0.05)):
         assert chi_square_tail(x, freedom) == pytest.approx(p, abs=1e-6)

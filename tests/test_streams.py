@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.config import SALE_LINES_SCHEMA
+from cohortcast.jobs.streams import LIVE_SEND_RESULTS_SQL
 from cohortcast.operators.buyers import distinct_buyers
 from cohortcast.operators.quality import dedup_sale_lines
 from cohortcast.sources.tables import CampaignTables
 from cohortcast.streaming import jobs as S
-from cohortcast.streaming.sources import sale_line_stream
-from tests.helpers import rows
+from cohortcast.streaming.sends import SendResults
+from cohortcast.streaming.sources import published_list_stream, sale_line_stream
+from tests.helpers import duck, rows
 
 N_FILES = 4
 
@@ -158,3 +160,37 @@ def test_late_card_and_late_receipt_make_buyers(spark, odd_dir, scratch):
     cards = spark.createDataFrame([(50, 50, day), (60, 60, day), (70, 70, day)], t.client_cards.schema)
     got = S.read_buyer_set(spark, paths.output, cards, receipts)
     assert sorted(r.push_id for r in got.collect()) == [50, 60] == sorted(r.push_id for r in distinct_buyers(cards, receipts, sales).collect())
+
+
+def test_send_results_after_a_stop_between_facts_and_results(spark, landing, odd_dir, scratch, monkeypatch):
+    """Sale lines come before, with and after the lists; one batch stops after its facts are stored."""
+    parts, _ = landing
+    t = CampaignTables.load(spark, odd_dir)
+    lists = spark.read.parquet(f"{odd_dir}/published_lists.parquet")
+    late = F.col("push_id") % 2 == 0  # cuts every list in two
+    results = SendResults(spark, S.StreamPaths(f"{scratch}/ck_r", f"{scratch}/results"))
+
+    def follow():
+        arrived = published_list_stream(spark, f"{scratch}/lists/*", 1), sale_line_stream(spark, f"{scratch}/incoming/*", 1)
+        results.follow(*arrived, t.client_cards, t.receipts)
+
+    def expected(half):
+        con = duck(odd_dir)
+        con.execute(f"CREATE OR REPLACE VIEW published_lists AS SELECT * FROM '{scratch}/lists/{half}/*.parquet'")
+        con.execute(f"CREATE OR REPLACE VIEW online_sales AS SELECT * FROM '{scratch}/incoming/*/*.parquet'")
+        return rows(con.execute(LIVE_SEND_RESULTS_SQL).fetchall())
+
+    _feed(spark, parts, f"{scratch}/incoming", 2)
+    lists.where(~late).coalesce(1).write.parquet(f"{scratch}/lists/a")
+    follow()
+    assert rows(results.read()) == expected("a")
+
+    _feed(spark, parts, f"{scratch}/incoming", N_FILES)
+    lists.where(late).coalesce(1).write.parquet(f"{scratch}/lists/b")
+    with monkeypatch.context() as m:
+        m.setattr(SendResults, "_anew", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            follow()
+    follow()
+    assert rows(results.read()) == expected("*")
+    assert sum(r.buyers for r in results.read().collect()) > 0

@@ -83,8 +83,9 @@ class SendResults:
             entries = batch.where("push_id IS NOT NULL").select(*PUBLISHED_LISTS_SCHEMA.names, F.to_date("published_at").alias("published_on"))
             sales = batch.where("id_check IS NOT NULL").groupBy("id_check", F.to_date("sale_time").alias("sale_date"))
             sales = sales.agg(F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale"))
-            self._store(self.entries, entries.distinct(), key, ("run_day", "published_on"))
-            self._store(self.sales, sales, key, ("sale_date",))
+            # few files: whole lists of a day lie together, and sales are found by the dates that their files span
+            self._store(self.entries, entries.distinct().hint("rebalance", "run_day"), key, ("run_day", "published_on"))
+            self._store(self.sales, sales.hint("rebalance"), key)
             changed = batch.select("run_day", F.to_date("sale_time").alias("sale_date")).distinct().collect()  # calendar days
             results = self._anew({r.run_day for r in changed} - {None}, {r.sale_date for r in changed} - {None}, client_cards, receipts)
             self._store(self.results, results.withColumn("epoch", F.lit(epoch).cast("long")), key)

@@ -183,31 +183,32 @@ def won_buyer_retention(
     `days` days after the very first list. A week counts once it has passed by as_of.
 
     Purchases are summed per card and date before cards meet clients, so a card with
-    very many receipts is one row a date by then.
+    very many receipts is one row a date by then, and a client's purchases are a list
+    of at most as many entries as the tables span dates.
     """
     orders = online_sales.groupBy("id_check").agg(F.min("sale_time").alias("sale_time"))
     paid = receipts.where(F.col("card_number").isNotNull()).groupBy("id_check", "card_number").agg(F.max("total").alias("total"))
-    daily = F.min("sale_time").alias("sale_time"), F.sum("total").alias("total")
-    by_card = orders.join(paid, "id_check").groupBy("card_number", F.to_date("sale_time").alias("date")).agg(*daily)
+    by_card = orders.join(paid, "id_check").groupBy("card_number", F.to_date("sale_time").alias("date")).agg(
+        F.min("sale_time").alias("sale_time"), F.sum("total").alias("total")
+    )
     owners = client_cards.select("card_number", "push_id").distinct()
-    bought = by_card.join(owners, "card_number").groupBy("push_id", "date").agg(*daily)
+    bought = by_card.join(owners, "card_number").groupBy("push_id").agg(
+        F.min("sale_time").alias("first_at"), F.collect_list(F.struct("date", "total")).alias("purchases")
+    )
 
     span = F.make_dt_interval(days=F.lit(days))
-    first = bought.groupBy("push_id").agg(F.min("sale_time").alias("first_at")).join(first_registration(client_cards), "push_id")
     start = published_lists.select(F.min("published_at")).scalar()
-    first = first.where((F.col("first_at") >= F.col("registered_at")) & (F.col("first_at") >= start + span))
-    before = (F.col("published_at") < F.col("first_at")) & (F.col("first_at") <= F.col("published_at") + span)
-    won = published_lists.select("push_id", "published_at").join(first, "push_id").where(before).select("push_id").distinct()
-    weeks = F.floor((F.datediff(run_day(as_of), F.to_date("first_at")) - 1) / 7).cast("int")
-    buyers = first.join(won.withColumn("_won", F.lit(True)), "push_id", "left").select(
-        "push_id", F.to_date("first_at").alias("first_date"), F.coalesce("_won", F.lit(False)).alias("won"), weeks.alias("weeks")
-    ).where("weeks > 0")
-
-    # clients with equally many whole weeks are counted together, then for each of these weeks
-    counts = buyers.groupBy("won", "weeks").agg(F.count(F.lit(1)).alias("clients"))
-    counts = counts.select("won", "clients", F.explode(F.sequence(F.lit(1), "weeks")).alias("week")).groupBy("won", "week").agg(F.sum("clients").alias("clients"))
-    week = F.ceil(F.datediff("date", "first_date") / 7).cast("int")
-    back = bought.join(buyers, "push_id").withColumn("week", week).where("week BETWEEN 1 AND weeks")
-    back = back.groupBy("push_id", "won", "week").agg(F.sum("total").alias("total"))
-    back = back.groupBy("won", "week").agg(F.count(F.lit(1)).alias("returned"), F.sum("total").alias("revenue"))
-    return counts.join(back, ["won", "week"], "left").fillna(0, ["returned", "revenue"]).select("won", "week", "clients", "returned", "revenue")
+    buyers = bought.where(F.col("first_at") >= start + span).join(first_registration(client_cards), "push_id").where("first_at >= registered_at")
+    listed = published_lists.groupBy("push_id").agg(F.collect_set("published_at").alias("sent"))
+    won = F.exists("sent", lambda at: (at < F.col("first_at")) & (F.col("first_at") <= at + span))
+    first_date = F.to_date("first_at")
+    weeks = F.floor((F.datediff(run_day(as_of), first_date) - 1) / 7).cast("int")
+    buyers = buyers.join(listed, "push_id", "left").select(F.coalesce(won, F.lit(False)).alias("won"), "purchases", first_date.alias("first_date"), weeks.alias("weeks"))
+    each = buyers.where("weeks > 0").select("won", "purchases", "first_date", F.explode(F.sequence(F.lit(1), "weeks")).alias("week"))
+    again = F.filter("purchases", lambda p: F.ceil(F.datediff(p["date"], F.col("first_date")) / 7) == F.col("week"))
+    each = each.select("won", "week", again.alias("again"))
+    return each.groupBy("won", "week").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count_if(F.size("again") > 0).alias("returned"),
+        F.sum(F.aggregate("again", F.lit(0.0), lambda total, p: total + p["total"])).alias("revenue"),
+    )
